@@ -27,8 +27,17 @@ def cancelled_order_ids(user_actions: DataFrame) -> DataFrame:
 
 
 def distinct_orders(shop_orders: DataFrame) -> DataFrame:
-    """One row per order_id; repeated rows of an order are exact copies."""
-    return shop_orders.where(F.col("order_id").isNotNull()).dropDuplicates(["order_id"])
+    """One row per order_id; repeated rows of an order are exact copies.
+
+    Hash-partitioning on order_id first lets the whole-row ``distinct`` run
+    inside each partition (its grouping keys include order_id), so this is a
+    single shuffle whose order_id partitioning later per-order steps reuse.
+    """
+    return (
+        shop_orders.where(F.col("order_id").isNotNull())
+        .repartition("order_id")
+        .distinct()
+    )
 
 
 def valid_orders(shop_orders: DataFrame, user_actions: DataFrame) -> DataFrame:
