@@ -26,12 +26,17 @@ def daily_new_entities(first: DataFrame, entity: str, name: str) -> DataFrame:
     )
 
 
-def valid_creations(user_actions: DataFrame) -> DataFrame:
-    """``create_order`` rows of orders never cancelled: user_id, order_id, time."""
+def valid_creations(user_actions: DataFrame, cancellations: DataFrame | None = None) -> DataFrame:
+    """``create_order`` rows of orders never cancelled: user_id, order_id, time.
+
+    ``cancellations`` (rows with an order_id) defaults to the cancel rows of
+    ``user_actions`` itself.
+    """
     creates = user_actions.where(F.col("action") == CREATE_ORDER).select(
         "user_id", "order_id", "time"
     )
-    return creates.join(cancelled_order_ids(user_actions), "order_id", "left_anti")
+    cancelled = cancelled_order_ids(user_actions) if cancellations is None else cancellations
+    return creates.join(cancelled.select("order_id"), "order_id", "left_anti")
 
 
 def first_day_orders(user_actions: DataFrame) -> DataFrame:
@@ -48,7 +53,7 @@ def first_day_orders(user_actions: DataFrame) -> DataFrame:
     ).select("order_id", "user_id", "first_date")
 
 
-def daily_audience(user_actions: DataFrame) -> DataFrame:
+def daily_audience(user_actions: DataFrame, cancellations: DataFrame | None = None) -> DataFrame:
     """Active users, paying users and valid orders per action date.
 
     all_users counts any row (a lone cancellation too); paying_users and
@@ -59,7 +64,7 @@ def daily_audience(user_actions: DataFrame) -> DataFrame:
         "user_id", "order_id", F.col("time").cast("date").alias("date")
     )
     active = actions.groupBy("date").agg(F.count_distinct("user_id").alias("all_users"))
-    paid = valid_creations(user_actions).select(
+    paid = valid_creations(user_actions, cancellations).select(
         "user_id", "order_id", F.col("time").cast("date").alias("date")
     )
     paying = paid.groupBy("date").agg(

@@ -24,7 +24,10 @@ from cartwheel.sources.schemas import DELIVER_ORDER
 
 
 def courier_daily_deliveries(courier_actions: DataFrame, user_actions: DataFrame) -> DataFrame:
-    """Distinct valid orders each courier delivered per date: courier_id, date, deliveries."""
+    """Distinct valid orders each courier delivered per date: courier_id, date, deliveries.
+
+    Only the ``cancel_order`` rows of ``user_actions`` are used.
+    """
     deliveries = courier_actions.where(F.col("action") == DELIVER_ORDER).select(
         "courier_id", "order_id", F.col("time").cast("date").alias("date")
     )

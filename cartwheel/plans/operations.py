@@ -95,14 +95,13 @@ def product_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def cancellation_rate_daily(spark: SparkSession, root: str) -> DataFrame:
-    """Orders created per date, how many were cancelled (ever), the rate, and
-    how many of those cancellations first came on a later date."""
-    t = TableSet(spark, root)
-    orders = sales.distinct_orders(t.shop_orders).select(
+def cancellation_rate(orders: DataFrame, user_actions: DataFrame) -> DataFrame:
+    """Per creation date of ``orders``: created and cancelled orders, the rate,
+    and cancellations that first came on a later date."""
+    dated = sales.distinct_orders(orders).select(
         "order_id", F.col("creation_time").cast("date").alias("date")
     )
-    flagged = orders.join(_cancel_flags(t.user_actions), "order_id", "left")
+    flagged = dated.join(_cancel_flags(user_actions), "order_id", "left")
     daily = flagged.groupBy("date").agg(
         F.count(F.lit(1)).alias("created_orders"),
         F.count("first_cancel").alias("cancelled_orders"),
@@ -116,7 +115,14 @@ def cancellation_rate_daily(spark: SparkSession, root: str) -> DataFrame:
         "cancelled_orders",
         pct("cancelled_orders", "created_orders").alias("cancel_rate"),
         "late_cancellations",
-    ).orderBy("date")
+    )
+
+
+def cancellation_rate_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Orders created per date, how many were cancelled (ever), the rate, and
+    how many of those cancellations first came on a later date."""
+    t = TableSet(spark, root)
+    return cancellation_rate(t.shop_orders, t.user_actions).orderBy("date")
 
 
 def delivery_time_daily(spark: SparkSession, root: str) -> DataFrame:

@@ -11,10 +11,23 @@ from __future__ import annotations
 from importlib import resources
 
 
+# Jobs whose result over the whole input is, by definition, another job's.
+SAME_AS = {
+    "stream_daily_revenue": "daily_revenue",
+    "stream_courier_daily_earnings": "courier_daily_earnings",
+    "stream_daily_audience": "daily_audience",
+    "stream_cancellation_rate": "cancellation_rate_daily",
+    "order_lifecycle_stream": "order_lifecycle",
+    "daily_gross_profit_incremental": "daily_gross_profit",
+}
+
+
 def names() -> list[str]:
     folder = resources.files("cartwheel.plans") / "sql"
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+    own = [p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql")]
+    return sorted(own + list(SAME_AS))
 
 
 def sql(name: str) -> str:
+    name = SAME_AS.get(name, name)
     return (resources.files("cartwheel.plans") / "sql" / f"{name}.sql").read_text()

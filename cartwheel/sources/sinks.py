@@ -1,10 +1,14 @@
-"""Report tables: versioned writes with an atomic switch.
+"""Report tables: versioned writes made visible by a commit marker.
 
-Each write goes to a fresh run folder ``<root>/<table>/run=<id>``. Spark's
-commit protocol writes ``_SUCCESS`` only after every task has committed, so
-a run folder without it is an unfinished or failed run and readers ignore
-it: the previous table stays current until a new run completes. Old run
-folders are left in place for the operator's retention policy.
+Each write goes to a fresh run folder ``<root>/<table>/run=<id>``; only once
+Spark has committed the data is an empty marker ``<root>/<table>/_commits/<id>``
+created, and readers only ever see committed runs. A failed or interrupted
+run therefore never replaces the previous table. Run ids sort in commit
+order: a nanosecond clock by default, or a caller's sequence number (a
+micro-batch id), which also makes replaying that sequence number a no-op.
+
+Old runs are left in place for the operator's retention policy; nothing
+here deletes files.
 """
 
 from __future__ import annotations
@@ -27,52 +31,104 @@ def output_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/cartwheel"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+class _Fs:
+    """The Hadoop filesystem of a path, through the session's JVM."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self.fs = self._Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self.fs.exists(self._Path(path))
+
+    def is_dir(self, path: str) -> bool:
+        p = self._Path(path)
+        return self.fs.exists(p) and self.fs.getFileStatus(p).isDirectory()
+
+    def names(self, path: str) -> list[str]:
+        p = self._Path(path)
+        if not self.fs.exists(p):
+            return []
+        return [s.getPath().getName() for s in self.fs.listStatus(p)]
+
+    def touch(self, path: str) -> None:
+        self.fs.create(self._Path(path), False).close()
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    return _Fs(spark, path).is_dir(path)
 
 
 class TableStore:
-    """Named report tables under one root folder."""
+    """Named tables under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or output_root(spark)).rstrip("/")
+        self._fs = _Fs(spark, self.root)
+
+    def _commits(self, name: str) -> str:
+        return f"{self.root}/{name}/_commits"
+
+    def committed_runs(self, name: str) -> list[str]:
+        """Committed run ids of ``name``, oldest first."""
+        return sorted(self._fs.names(self._commits(name)))
+
+    def run_path(self, name: str, run: str) -> str:
+        return f"{self.root}/{name}/run={run}"
+
+    def has_run(self, name: str, seq: int) -> bool:
+        prefix = f"{seq:020d}-"
+        return any(r.startswith(prefix) for r in self.committed_runs(name))
 
     def write(
-        self, name: str, df: DataFrame, partition_by: Sequence[str] = (), fmt: str = "parquet"
+        self,
+        name: str,
+        df: DataFrame,
+        partition_by: Sequence[str] = (),
+        seq: int | None = None,
+        fmt: str = "parquet",
     ) -> DataFrame:
-        """Write ``df`` as a new run of table ``name`` and return the written rows."""
-        run = f"run={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.root}/{name}/{run}"
+        """Write ``df`` as a new committed run of ``name``; return its rows.
+
+        With ``seq`` given and a run of that sequence number already
+        committed, nothing is written and the committed run is returned.
+        """
+        if seq is not None:
+            done = [r for r in self.committed_runs(name) if r.startswith(f"{seq:020d}-")]
+            if done:
+                return self._read([self.run_path(name, done[-1])], df.schema, fmt)
+        number = time.time_ns() if seq is None else seq
+        run = f"{number:020d}-{uuid.uuid4().hex[:8]}"
+        path = self.run_path(name, run)
         writer = df.write.mode("errorifexists").format(fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
-        return self.spark.read.format(fmt).schema(df.schema).load(path)
+        self._fs.touch(f"{self._commits(name)}/{run}")
+        return self._read([path], df.schema, fmt)
 
-    def current_path(self, name: str) -> str | None:
-        """The newest completed run of ``name``, or None."""
-        fs, base = _fs(self.spark, f"{self.root}/{name}")
-        if not fs.exists(base):
-            return None
-        runs = sorted(
-            (s.getPath().getName() for s in fs.listStatus(base) if s.isDirectory()),
-            reverse=True,
-        )
-        for r in runs:
-            if r.startswith("run=") and fs.exists(
-                self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(base, f"{r}/_SUCCESS")
-            ):
-                return f"{self.root}/{name}/{r}"
-        return None
+    def _read(self, paths, schema, fmt):
+        reader = self.spark.read.format(fmt)
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.load(paths)
 
     def current(self, name: str, schema=None, fmt: str = "parquet") -> DataFrame | None:
-        path = self.current_path(name)
-        if path is None:
+        """The newest committed run of ``name``, or None."""
+        runs = self.committed_runs(name)
+        if not runs:
             return None
-        reader = self.spark.read.format(fmt)
+        return self._read([self.run_path(name, runs[-1])], schema, fmt)
+
+    def all_runs(self, name: str, schema=None, fmt: str = "parquet") -> DataFrame | None:
+        """Every committed run of ``name`` together (an append-only table)."""
+        runs = self.committed_runs(name)
+        if not runs:
+            return None
+        paths = [self.run_path(name, r) for r in runs]
+        reader = self.spark.read.format(fmt).option("basePath", f"{self.root}/{name}")
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.load(path)
+        return reader.load(paths)
