@@ -99,15 +99,30 @@ class TableStore:
             done = [r for r in self.committed_runs(name) if r.startswith(f"{seq:020d}-")]
             if done:
                 return self._read([self.run_path(name, done[-1])], df.schema, fmt)
+        run = self.stage(name, df, partition_by, seq, fmt)
+        self.commit(name, run)
+        return self._read([self.run_path(name, run)], df.schema, fmt)
+
+    def stage(
+        self,
+        name: str,
+        df: DataFrame,
+        partition_by: Sequence[str] = (),
+        seq: int | None = None,
+        fmt: str = "parquet",
+    ) -> str:
+        """Write ``df`` as an uncommitted run of ``name``; return the run id."""
         number = time.time_ns() if seq is None else seq
         run = f"{number:020d}-{uuid.uuid4().hex[:8]}"
-        path = self.run_path(name, run)
         writer = df.write.mode("errorifexists").format(fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.save(path)
+        writer.save(self.run_path(name, run))
+        return run
+
+    def commit(self, name: str, run: str) -> None:
+        """Make a staged run the current one."""
         self._fs.touch(f"{self._commits(name)}/{run}")
-        return self._read([path], df.schema, fmt)
 
     def _read(self, paths, schema, fmt):
         reader = self.spark.read.format(fmt)
