@@ -36,9 +36,9 @@ def courier_monthly_earnings(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_gross_profit(spark: SparkSession, root: str) -> DataFrame:
     """The daily gross-profit report summed per calendar month."""
-    d = Datasets(TableSet(spark, root), with_vat=True)
+    d = Datasets(TableSet(spark, root))
     t = d.tables
-    daily = reports.daily_gross_profit(d.valid_orders, d.taxed_items, t.courier_actions, t.user_actions)
+    daily = reports.daily_gross_profit(d.valid_orders, d.catalog, t.courier_actions, t.user_actions)
     monthly = daily.groupBy(F.trunc("date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("days"),
         money(F.sum("revenue")).alias("revenue"),

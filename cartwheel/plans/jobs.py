@@ -81,10 +81,10 @@ def daily_gross_profit(
     spark: SparkSession, root: str, tariffs: tuple[Tariff, ...] = DEFAULT_TARIFFS
 ) -> DataFrame:
     """Daily revenue, costs, VAT, gross profit and margins; written as a table."""
-    d = _data(spark, root, with_vat=True)
+    d = _data(spark, root)
     t = d.tables
     report = reports.daily_gross_profit(
-        d.valid_orders, d.taxed_items, t.courier_actions, t.user_actions, tariffs
+        d.valid_orders, d.catalog, t.courier_actions, t.user_actions, tariffs
     )
     return publish(spark, "daily_gross_profit", report, ["date"])
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.numeric import money, pct, ratio
 from cartwheel.functions.tariffs import DEFAULT_TARIFFS, Tariff
 from cartwheel.operators import audience, campaigns, finance, sales, series
+from cartwheel.operators.joins import broadcast_if_small
 
 
 def product_revenue_share(
@@ -131,21 +132,41 @@ def campaign_payback(
 
 def daily_gross_profit(
     valid: DataFrame,
-    taxed_items: DataFrame,
+    vat_catalog: DataFrame,
     courier_actions: DataFrame,
     user_actions: DataFrame,
     tariffs: tuple[Tariff, ...] = DEFAULT_TARIFFS,
 ) -> DataFrame:
     """Revenue, costs, included VAT and gross profit per date, running totals
-    and margins. ``taxed_items`` are order items priced from the VAT catalog.
+    and margins. ``vat_catalog`` is :func:`cartwheel.operators.sales.catalog`.
+
+    One pass over the valid orders gives revenue, VAT and the valid-order
+    count per date: baskets are exploded keeping orders without priced units
+    (they still cost assembly), reduced per order where the rows already sit
+    (clustered by order_id), then per date.
     """
-    revenue_tax = taxed_items.groupBy("date").agg(
-        money(F.sum("price")).alias("revenue"), money(F.sum("unit_tax")).alias("tax")
+    units = valid.select(
+        "order_id",
+        F.col("creation_time").cast("date").alias("date"),
+        F.explode_outer("product_ids").alias("product_id"),
+    )
+    priced = units.join(broadcast_if_small(vat_catalog), "product_id", "left")
+    per_order = priced.groupBy("order_id", "date").agg(
+        F.sum("price").alias("revenue"), F.sum("unit_tax").alias("tax")
+    )
+    per_date = per_order.groupBy("date").agg(
+        F.count(F.lit(1)).alias("orders"),
+        money(F.sum("revenue")).alias("revenue"),
+        money(F.sum("tax")).alias("tax"),
     )
     deliveries = finance.courier_daily_deliveries(courier_actions, user_actions)
     pay = finance.daily_courier_pay(finance.courier_daily_earnings(deliveries, tariffs))
-    costs = finance.daily_costs(sales.daily_order_count(valid), pay, tariffs)
-    daily = revenue_tax.join(costs.select("date", "costs"), "date")
+    costs = finance.daily_costs(per_date.select("date", "orders"), pay, tariffs)
+    daily = (
+        per_date.where(F.col("revenue").isNotNull())
+        .select("date", "revenue", "tax")
+        .join(costs.select("date", "costs"), "date")
+    )
     return finance.profit_margins(daily).orderBy("date")
 
 

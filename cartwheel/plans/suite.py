@@ -22,7 +22,7 @@ def build_reports(d: Datasets) -> dict[str, DataFrame]:
         "new_vs_returning_revenue": reports.new_vs_returning_revenue(d.order_values, d.first_day_orders),
         "campaign_payback": reports.campaign_payback(t.campaign_members, t.user_actions, d.order_values),
         "daily_gross_profit": reports.daily_gross_profit(
-            d.valid_orders, d.taxed_items, t.courier_actions, t.user_actions
+            d.valid_orders, d.catalog, t.courier_actions, t.user_actions
         ),
         "daily_unit_revenue": reports.daily_unit_revenue(d.order_values, t.user_actions),
         "campaign_retention": reports.campaign_retention(t.campaign_members, t.user_actions),
