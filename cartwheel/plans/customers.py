@@ -75,9 +75,9 @@ def rfm_segments(spark: SparkSession, root: str) -> DataFrame:
     histograms with range partitioning rather than a single-task window.
     """
     d = Datasets(TableSet(spark, root))
-    reference = d.tables.user_actions.agg(F.max("time").cast("date")).scalar()
+    as_of = d.tables.user_actions.agg(F.max("time").cast("date")).scalar()
     per_user = _purchases(d).groupBy("user_id").agg(
-        F.datediff(reference, F.max("date")).cast("long").alias("recency_days"),
+        F.datediff(as_of, F.max("date")).cast("long").alias("recency_days"),
         F.count(F.lit(1)).alias("frequency"),
         money(F.sum("value")).alias("monetary"),
     )

@@ -246,3 +246,54 @@ def cohort_sizes(spark: SparkSession, root: str) -> DataFrame:
     return campaigns.cohort_sizes(t.campaign_members, t.user_actions).orderBy(
         "ads_campaign", "start_date"
     )
+
+
+def exclude_cancelled(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of shop_orders whose order was never cancelled, repeats kept."""
+    t = TableSet(spark, root)
+    return t.shop_orders.join(sales.cancelled_order_ids(t.user_actions), "order_id", "left_anti")
+
+
+def share_of_total(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per product name with its rounded % share of all revenue."""
+    revenue = sales.product_revenue(_data(spark, root).items).select("product_name", "revenue")
+    return sales.share_of_total(revenue, "revenue", "share_in_revenue").orderBy(
+        F.desc("revenue"), "product_name"
+    )
+
+
+def bucket_long_tail(
+    spark: SparkSession, root: str, min_share: float = 1.5, other_label: str = "OTHER"
+) -> DataFrame:
+    """Product revenue shares with names under ``min_share`` % merged into one row."""
+    return reports.product_revenue_share(_data(spark, root).items, min_share, other_label)
+
+
+def running_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Daily revenue, units and orders with their running totals."""
+    from cartwheel.operators import series
+
+    daily = sales.daily_revenue(_data(spark, root).order_values)
+    out = series.running_totals(
+        daily, {"total_revenue": "revenue", "total_units": "units", "total_orders": "orders"}
+    )
+    return out.select(
+        "date",
+        "revenue",
+        "units",
+        "orders",
+        F.col("total_revenue").cast("decimal(38,2)").alias("total_revenue"),
+        F.col("total_units").cast("long").alias("total_units"),
+        F.col("total_orders").cast("long").alias("total_orders"),
+    ).orderBy("date")
+
+
+def percent_change(spark: SparkSession, root: str) -> DataFrame:
+    """Daily revenue, units and orders with % change against the previous date."""
+    from cartwheel.operators import series
+
+    daily = sales.daily_revenue(_data(spark, root).order_values)
+    return series.percent_change(
+        daily,
+        {"revenue_change": "revenue", "units_change": "units", "orders_change": "orders"},
+    ).orderBy("date")

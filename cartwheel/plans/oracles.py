@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs, for DuckDB over the raw tables.
+"""Cross-check SQL of the jobs, for DuckDB over the raw tables.
 
 Each ``sql/<job>.sql`` states what the job of that name returns as a plain
 SQL query over views named like the raw tables. The test-suite runs both and
@@ -19,6 +19,15 @@ SAME_AS = {
     "stream_cancellation_rate": "cancellation_rate_daily",
     "order_lifecycle_stream": "order_lifecycle",
     "daily_gross_profit_incremental": "daily_gross_profit",
+    "join_inner_using": "order_items",
+    "join_multiway_on": "campaign_cumulative_revenue",
+    "agg_sum": "product_revenue",
+    "window_running_sum": "running_totals",
+    "window_partitioned_rows_sum": "campaign_cumulative_revenue",
+    "window_lag": "percent_change",
+    "sort_single_key": "product_revenue",
+    "sort_multi_key": "campaign_payback",
+    "profit_margins": "daily_gross_profit",
 }
 
 

@@ -35,7 +35,8 @@ def _dates_of_new_and_cancelled_orders(b: Batch) -> DataFrame:
 
 
 def _orders_on(b: Batch, keys: DataFrame) -> DataFrame:
-    return semi(b.after.shop_orders.withColumn("date", F.col("creation_time").cast("date")), keys, {"date": "date"}).drop("date")
+    """Orders created on the key dates, read by bronze date partition."""
+    return semi(b.after.dated("shop_orders"), keys, {"_date": "date"}).drop("_date")
 
 
 # -- daily revenue -----------------------------------------------------------
@@ -103,8 +104,8 @@ def _courier_days_hit(b: Batch) -> DataFrame:
 
 
 def _earning_rows(b: Batch, keys: DataFrame) -> DataFrame:
-    ca = b.after.courier_actions.withColumn("date", F.col("time").cast("date"))
-    scoped = semi(ca, keys, {"courier_id": "courier_id", "date": "date"}).drop("date")
+    ca = b.after.dated("courier_actions")
+    scoped = semi(ca, keys, {"courier_id": "courier_id", "_date": "date"}).drop("_date")
     return finance.courier_daily_earnings(finance.courier_daily_deliveries(scoped, b.after.user_actions))
 
 
@@ -139,7 +140,7 @@ def _first_dates_hit(b: Batch) -> DataFrame:
 def _new_user_rows(b: Batch, keys: DataFrame) -> DataFrame:
     ua = b.after.user_actions
     # Anyone first seen on a key date has a row on that date.
-    candidates = semi(ua.withColumn("date", F.col("time").cast("date")), keys, {"date": "date"}).select(
+    candidates = semi(b.after.dated("user_actions"), keys, {"_date": "date"}).select(
         "user_id"
     ).distinct()
     first = audience.first_seen(ua.join(candidates, "user_id", "left_semi"), "user_id")
@@ -178,7 +179,7 @@ def _audience_dates_hit(b: Batch) -> DataFrame:
 
 def _audience_rows(b: Batch, keys: DataFrame) -> DataFrame:
     ua = b.after.user_actions
-    scoped = semi(ua.withColumn("date", F.col("time").cast("date")), keys, {"date": "date"}).drop("date")
+    scoped = semi(b.after.dated("user_actions"), keys, {"_date": "date"}).drop("_date")
     return audience.daily_audience(scoped, sales.cancelled_order_ids(ua))
 
 
@@ -255,8 +256,7 @@ def _profit_components(b: Batch, keys: DataFrame) -> DataFrame:
         money(F.sum("price")).alias("revenue"), money(F.sum("unit_tax")).alias("tax")
     )
     orders = sales.daily_order_count(valid)
-    ca = b.after.courier_actions.withColumn("date", F.col("time").cast("date"))
-    scoped = semi(ca, keys, {"date": "date"}).drop("date")
+    scoped = semi(b.after.dated("courier_actions"), keys, {"_date": "date"}).drop("_date")
     pay = finance.daily_courier_pay(
         finance.courier_daily_earnings(finance.courier_daily_deliveries(scoped, ua))
     ).select("date", "courier_pay")

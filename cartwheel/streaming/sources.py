@@ -96,17 +96,28 @@ def event_date(df: DataFrame, name: str) -> DataFrame:
 
 
 class FrameSet:
-    """Raw tables from given DataFrames, static lookups from ``root``."""
+    """Raw tables from given DataFrames, static lookups from ``root``.
+
+    Bronze frames carry their ``_date`` partition column; :meth:`dated`
+    exposes it so recomputations can filter on it and let Spark prune
+    partitions, while the table properties hide it.
+    """
 
     def __init__(self, spark: SparkSession, root: str, frames: dict[str, DataFrame]):
+        self._spark = spark
         self._static = TableSet(spark, root)
         self._frames = frames
 
-    def table(self, name: str) -> DataFrame:
+    def dated(self, name: str) -> DataFrame:
         if name in self._frames:
-            return self._frames[name]
+            df = self._frames[name]
+        else:
+            df = self._spark.createDataFrame([], SCHEMAS[name])
+        return df if "_date" in df.columns else event_date(df, name)
+
+    def table(self, name: str) -> DataFrame:
         if name in ("shop_orders", "user_actions", "courier_actions"):
-            return SparkSession.getActiveSession().createDataFrame([], SCHEMAS[name])
+            return self.dated(name).drop("_date")
         return self._static.table(name)
 
     shop_orders = property(lambda self: self.table("shop_orders"))

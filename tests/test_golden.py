@@ -23,7 +23,7 @@ def test_report_rows_in_order(spark, golden_root, name):
 
 
 @pytest.mark.parametrize("name", sorted(golden.EXPECTED))
-def test_reference_sql_agrees_on_fixture(golden_root, name):
+def test_cross_check_sql_agrees_on_fixture(golden_root, name):
     assert duck_rows(golden_root, oracles.sql(name)) == golden.EXPECTED[name]
 
 
