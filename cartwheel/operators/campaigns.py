@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.numeric import money, ratio
 from cartwheel.operators.audience import first_seen, valid_creations
+from cartwheel.operators.sales import cancelled_order_ids
 from cartwheel.operators.series import running_totals
 
 DEFAULT_BUDGET = 250000
@@ -29,9 +30,19 @@ def members(campaign_members: DataFrame) -> DataFrame:
     )
 
 
+def member_actions(campaign_members: DataFrame, user_actions: DataFrame) -> DataFrame:
+    """Action rows of users who belong to at least one campaign.
+
+    Members are a small share of all users, so every per-user step of the
+    campaign reports starts from this cut instead of the whole log.
+    """
+    users = members(campaign_members).select("user_id").distinct()
+    return user_actions.join(users, "user_id", "left_semi")
+
+
 def campaign_activity(campaign_members: DataFrame, user_actions: DataFrame) -> DataFrame:
     """Distinct (ads_campaign, user_id, time) over every action of every member."""
-    times = user_actions.select("user_id", "time").distinct()
+    times = member_actions(campaign_members, user_actions).select("user_id", "time").distinct()
     return members(campaign_members).join(times, "user_id").select(
         "ads_campaign", "user_id", "time"
     )
@@ -41,8 +52,9 @@ def campaign_payers(campaign_members: DataFrame, user_actions: DataFrame) -> Dat
     """Members with a ``create_order`` of a valid order at any time, with the
     date of their earliest action of any kind: ads_campaign, user_id, start_date.
     """
-    payers = valid_creations(user_actions).select("user_id").distinct()
-    first = first_seen(user_actions, "user_id").withColumnRenamed("first_date", "start_date")
+    acts = member_actions(campaign_members, user_actions)
+    payers = valid_creations(acts, cancelled_order_ids(user_actions)).select("user_id").distinct()
+    first = first_seen(acts, "user_id").withColumnRenamed("first_date", "start_date")
     return (
         members(campaign_members)
         .join(payers, "user_id", "left_semi")
@@ -62,7 +74,9 @@ def campaign_cac(payers: DataFrame, budget: int = DEFAULT_BUDGET) -> DataFrame:
 
 def campaign_orders(payers: DataFrame, user_actions: DataFrame) -> DataFrame:
     """Distinct (ads_campaign, order_id) of valid orders created by a payer."""
-    creations = valid_creations(user_actions).select("user_id", "order_id")
+    payer_users = payers.select("user_id").distinct()
+    acts = user_actions.join(payer_users, "user_id", "left_semi")
+    creations = valid_creations(acts, cancelled_order_ids(user_actions)).select("user_id", "order_id")
     return creations.join(payers.select("ads_campaign", "user_id"), "user_id").select(
         "ads_campaign", "order_id"
     ).distinct()
@@ -101,16 +115,18 @@ def user_cohort_days(user_actions: DataFrame) -> DataFrame:
 
 def cohort_activity(campaign_members: DataFrame, user_actions: DataFrame) -> DataFrame:
     """Active days of each member: ads_campaign, user_id, start_date, date, day_number."""
+    days = user_cohort_days(member_actions(campaign_members, user_actions))
     return (
         members(campaign_members)
-        .join(user_cohort_days(user_actions), "user_id")
+        .join(days, "user_id")
         .select("ads_campaign", "user_id", "start_date", "date", "day_number")
     )
 
 
 def cohort_sizes(campaign_members: DataFrame, user_actions: DataFrame) -> DataFrame:
     """Members per (ads_campaign, start_date), members without actions ignored."""
-    first = first_seen(user_actions, "user_id").withColumnRenamed("first_date", "start_date")
+    acts = member_actions(campaign_members, user_actions)
+    first = first_seen(acts, "user_id").withColumnRenamed("first_date", "start_date")
     return (
         members(campaign_members)
         .join(first, "user_id")

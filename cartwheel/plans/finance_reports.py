@@ -97,3 +97,27 @@ def bonus_lost_after_midnight(spark: SparkSession, root: str) -> DataFrame:
         )
         .orderBy("courier_id", "date")
     )
+
+
+def daily_unit_economics(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, cost, included VAT and gross profit per valid order, per date
+    of the daily gross-profit report: what one more order earns or loses."""
+    from cartwheel.functions.numeric import ratio
+    from cartwheel.operators import sales
+
+    d = Datasets(TableSet(spark, root))
+    t = d.tables
+    daily = reports.daily_gross_profit(d.valid_orders, d.catalog, t.courier_actions, t.user_actions)
+    orders = sales.daily_order_count(d.valid_orders)
+    return (
+        daily.join(orders, "date")
+        .select(
+            "date",
+            "orders",
+            ratio("revenue", "orders").alias("revenue_per_order"),
+            ratio("costs", "orders").alias("cost_per_order"),
+            ratio("tax", "orders").alias("tax_per_order"),
+            ratio("gross_profit", "orders").alias("gross_profit_per_order"),
+        )
+        .orderBy("date")
+    )
