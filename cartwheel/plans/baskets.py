@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators.joins import broadcast_if_small
+from cartwheel.operators.materialize import cut_lineage
 from cartwheel.plans.datasets import Datasets
 from cartwheel.sources.tables import TableSet
 
@@ -37,7 +38,7 @@ def product_pair_support(spark: SparkSession, root: str, min_orders: int = 100)
     before the shuffle. Work grows with the number of baskets times the
     square of a basket's frequent names, which the basket size bounds.
     """
-    b = baskets(Datasets(TableSet(spark, root)).items)
+    b = cut_lineage(baskets(Datasets(TableSet(spark, root)).items))
     n = b.count()
     singles = b.select(F.explode("items").alias("name")).groupBy("name").agg(
         F.count(F.lit(1)).alias("n_name")
@@ -81,7 +82,7 @@ def frequent_itemsets(spark: SparkSession, root: str, min_support: float = 0.01)
     decimal arithmetic) and handed to FP-growth as a support just below it,
     so floating-point rounding cannot move the cut-off.
     """
-    b = baskets(Datasets(TableSet(spark, root)).items)
+    b = cut_lineage(baskets(Datasets(TableSet(spark, root)).items))
     n = b.count()
     if n == 0:
         return spark.createDataFrame([], "items array<string>, size int, orders bigint, support double")

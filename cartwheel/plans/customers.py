@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.numeric import money, pct, ratio
 from cartwheel.operators import audience, campaigns, customers, series
+from cartwheel.operators.materialize import cut_lineage
 from cartwheel.operators.ranking import cumulative_counts, value_histogram
 from cartwheel.operators.sales import cancelled_order_ids
 from cartwheel.plans import reports
@@ -81,6 +82,8 @@ def rfm_segments(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("frequency"),
         money(F.sum("value")).alias("monetary"),
     )
+    # Read by four branches (three score histograms and the output).
+    per_user = cut_lineage(per_user)
     r = _scores(per_user, "recency_days", True, "r_score")
     f = _scores(per_user, "frequency", False, "f_score")
     m = _scores(per_user, "monetary", False, "m_score")
