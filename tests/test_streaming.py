@@ -69,3 +69,20 @@ def test_stream_with_restart_equals_batch(spark, stream_job, batch_job):
     assert final == rows(batch_job(spark, src))
     # Nothing new: a rerun leaves the table as it is.
     assert rows(stream_job(spark, root)) == final
+
+
+def test_compaction_keeps_results(spark, monkeypatch):
+    from cartwheel.streaming import incremental
+
+    monkeypatch.setattr(incremental, "COMPACT_EVERY", 1)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = sf_dir("sf0.001")
+    _split(src, root, 2)
+    assert rows(streaming.daily_gross_profit_incremental(spark, root)) == rows(
+        jobs.daily_gross_profit(spark, root)
+    )
+    _split(src, root, CHUNKS)
+    assert rows(streaming.daily_gross_profit_incremental(spark, root)) == rows(
+        jobs.daily_gross_profit(spark, src)
+    )
+    assert rows(streaming.stream_daily_new_users(spark, root)) == rows(new_users_batch(spark, src))
