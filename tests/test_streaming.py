@@ -86,3 +86,53 @@ def test_compaction_keeps_results(spark, monkeypatch):
         jobs.daily_gross_profit(spark, src)
     )
     assert rows(streaming.stream_daily_new_users(spark, root)) == rows(new_users_batch(spark, src))
+
+
+def test_repeat_and_late_cancel_in_later_file(spark):
+    """Rows made up for the test: a copy of order 1 and the cancellation of
+    order 2 arrive in a second file, after both orders were counted."""
+    import datetime as dt
+    from decimal import Decimal
+
+    import pyarrow as pa
+
+    from cartwheel.sources.schemas import SCHEMAS
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    t = dt.datetime(2022, 8, 5, 10, 0)
+    spark.createDataFrame([(1, "tea", Decimal("10.00"))], SCHEMAS["products"]).write.parquet(
+        f"{root}/products.parquet"
+    )
+    files = {
+        "shop_orders": [[(1, t, [1]), (2, t, [1, 1])], [(1, t, [1])]],
+        "user_actions": [
+            [(7, 1, "create_order", t), (8, 2, "create_order", t)],
+            [(8, 2, "cancel_order", t + dt.timedelta(days=2))],
+        ],
+        "courier_actions": [[(5, 1, "deliver_order", t)], [(5, 2, "deliver_order", t)]],
+    }
+    for name, chunks in files.items():
+        os.makedirs(f"{root}/{name}.parquet")
+        arrow = pa.schema(
+            [
+                (f.name, {"bigint": pa.int64(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us"),
+                          "array<bigint>": pa.list_(pa.int64())}[f.dataType.simpleString()])
+                for f in SCHEMAS[name].fields
+            ]
+        )
+        for k, chunk in enumerate(chunks):
+            path = f"{root}/{name}.parquet/part-{k:03d}.parquet"
+            records = [dict(zip(arrow.names, r)) for r in chunk]
+            pq.write_table(pa.Table.from_pylist(records, schema=arrow), path)
+            os.utime(path, (1_700_000_000 + k, 1_700_000_000 + k))
+    for name in ("reduced_vat_names", "campaign_members"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{root}/{name}.parquet")
+    assert rows(streaming.stream_daily_revenue(spark, root)) == Counter(
+        {(t.date(), Decimal("10.00"), 1, 1): 1}
+    )
+    assert rows(streaming.stream_courier_daily_earnings(spark, root)) == rows(
+        jobs.courier_daily_earnings(spark, root)
+    )
+    assert rows(streaming.order_lifecycle_stream(spark, root)) == rows(
+        operations.order_lifecycle(spark, root)
+    )
