@@ -72,6 +72,13 @@ def _scores(df: DataFrame, value: str, worse_is_higher: bool, out: str) -> DataF
 def rfm_segments(spark: SparkSession, root: str) -> DataFrame:
     """Recency, frequency and monetary scores (1 to 5) of every paying user.
 
+    Over users with at least one purchase: recency_days = latest action date
+    of the whole log minus the user's latest purchase date, frequency =
+    purchases, monetary = their value. Each score is
+    1 + floor(5 * (users with a strictly worse value) / users), so equal
+    values share a score; more recency_days and less frequency or monetary
+    are worse. segment = the three scores as digits, e.g. '451'.
+
     Scores come from exact ranks over all buyers, computed on value
     histograms with range partitioning rather than a single-task window.
     """
@@ -106,7 +113,12 @@ def rfm_segments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def weekly_user_retention(spark: SparkSession, root: str) -> DataFrame:
-    """Share of each first-week cohort active N weeks later (Monday weeks)."""
+    """Share of each first-week cohort active N weeks later.
+
+    Weeks run Monday to Sunday and are named by their Monday; any action,
+    cancellations included, makes a user active. Retention is rounded half
+    away from zero to four places; week 0 is always 1.
+    """
     ua = TableSet(spark, root).user_actions
     weeks = ua.select(
         "user_id", F.date_trunc("week", "time").cast("date").alias("week")
@@ -157,7 +169,12 @@ def _with_first(d: Datasets) -> DataFrame:
 
 def repeat_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
     """Share of first-time buyers who buy again within seven days of their
-    first purchase date (inclusive), by that date."""
+    first purchase date (inclusive), by that date.
+
+    A purchase is a valid order present in shop_orders with a create_order
+    row naming its user; the first purchase is the earliest creation_time,
+    ties to the smallest order_id.
+    """
     d = Datasets(TableSet(spark, root))
     p = _with_first(d)
     again = (F.col("order_id") != F.col("first_order_id")) & (
@@ -193,7 +210,11 @@ def first_vs_repeat_aov(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cohort_ltv_curve(spark: SparkSession, root: str) -> DataFrame:
-    """Cumulative revenue per buyer by first-purchase cohort and day offset."""
+    """Cumulative revenue per buyer by first-purchase cohort and day offset.
+
+    One row per (first purchase date, day offset) on which a cohort purchase
+    was created, even one worth 0; ltv = cumulative revenue / cohort buyers.
+    """
     d = Datasets(TableSet(spark, root))
     p = _with_first(d)
     sizes = p.select("user_id", "first_date").distinct().groupBy("first_date").agg(

@@ -127,7 +127,13 @@ def cancellation_rate_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def delivery_time_daily(spark: SparkSession, root: str) -> DataFrame:
     """Lead time from creation to first delivery of valid orders, by delivery
-    date: count, mean, lower median, maximum and next-day deliveries."""
+    date: count, mean, lower median, maximum and next-day deliveries.
+
+    Minutes are fractional. The median is the value at position ceil(n / 2)
+    of the date's ascending lead times, found with exact distributed ranks
+    (:mod:`cartwheel.operators.ranking`) rather than by sorting a date's
+    rows in one task.
+    """
     d = Datasets(TableSet(spark, root))
     t = d.tables
     first_delivery = (
