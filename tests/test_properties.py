@@ -85,7 +85,10 @@ def test_report_plans_stay_in_the_jvm_and_avoid_nested_loops(spark, name):
         "daily_unit_revenue": lambda: reports.daily_unit_revenue(d.order_values, t.user_actions),
         "campaign_retention": lambda: reports.campaign_retention(t.campaign_members, t.user_actions),
     }[name]
-    plan = _plan(build())
+    df = build()
+    plan = _plan(df)
     for banned in ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"):
         assert banned not in plan
-    assert "PushedFilters" in build()._jdf.queryExecution().executedPlan().toString() or "Scan" in plan
+    if name not in ("growth_metrics", "campaign_retention"):
+        # The cancellation lookup reads only matching rows of the action log.
+        assert "EqualTo(action,cancel_order)" in df._jdf.queryExecution().toString()
