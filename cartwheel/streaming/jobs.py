@@ -44,7 +44,7 @@ def _orders_on(b: Batch, keys: DataFrame) -> DataFrame:
 
 def _revenue_rows(b: Batch, keys: DataFrame) -> DataFrame:
     valid = sales.distinct_orders(_orders_on(b, keys)).join(
-        sales.cancelled_order_ids(b.after.user_actions), "order_id", "left_anti"
+        b.after.cancellations.select("order_id"), "order_id", "left_anti"
     )
     values = sales.order_value(sales.order_items(valid, b.after.products))
     return sales.daily_revenue(values)
@@ -74,7 +74,7 @@ CANCELLATION_RATE = IncrementalJob(
     tables=("shop_orders", "user_actions"),
     keys=("date",),
     affected=_dates_of_new_and_cancelled_orders,
-    recompute=lambda b, keys: cancellation_rate(_orders_on(b, keys), b.after.user_actions),
+    recompute=lambda b, keys: cancellation_rate(_orders_on(b, keys), b.after.cancellations),
     order_by=("date",),
 )
 
@@ -106,7 +106,9 @@ def _courier_days_hit(b: Batch) -> DataFrame:
 def _earning_rows(b: Batch, keys: DataFrame) -> DataFrame:
     ca = b.after.dated("courier_actions")
     scoped = semi(ca, keys, {"courier_id": "courier_id", "_date": "date"}).drop("_date")
-    return finance.courier_daily_earnings(finance.courier_daily_deliveries(scoped, b.after.user_actions))
+    return finance.courier_daily_earnings(
+        finance.courier_daily_deliveries(scoped, b.after.cancellations)
+    )
 
 
 COURIER_EARNINGS = IncrementalJob(
@@ -178,9 +180,8 @@ def _audience_dates_hit(b: Batch) -> DataFrame:
 
 
 def _audience_rows(b: Batch, keys: DataFrame) -> DataFrame:
-    ua = b.after.user_actions
     scoped = semi(b.after.dated("user_actions"), keys, {"_date": "date"}).drop("_date")
-    return audience.daily_audience(scoped, sales.cancelled_order_ids(ua))
+    return audience.daily_audience(scoped, b.after.cancellations.select("order_id"))
 
 
 AUDIENCE = IncrementalJob(
@@ -248,9 +249,10 @@ def _profit_dates_hit(b: Batch) -> DataFrame:
 
 def _profit_components(b: Batch, keys: DataFrame) -> DataFrame:
     """Per affected date: revenue, tax, valid orders created and courier pay."""
-    ua = b.after.user_actions
-    cancelled = sales.cancelled_order_ids(ua)
-    valid = sales.distinct_orders(_orders_on(b, keys)).join(cancelled, "order_id", "left_anti")
+    cancels = b.after.cancellations
+    valid = sales.distinct_orders(_orders_on(b, keys)).join(
+        cancels.select("order_id"), "order_id", "left_anti"
+    )
     items = sales.order_items(valid, sales.catalog(b.after.products, b.after.reduced_vat_names))
     revenue = items.groupBy("date").agg(
         money(F.sum("price")).alias("revenue"), money(F.sum("unit_tax")).alias("tax")
@@ -258,7 +260,7 @@ def _profit_components(b: Batch, keys: DataFrame) -> DataFrame:
     orders = sales.daily_order_count(valid)
     scoped = semi(b.after.dated("courier_actions"), keys, {"_date": "date"}).drop("_date")
     pay = finance.daily_courier_pay(
-        finance.courier_daily_earnings(finance.courier_daily_deliveries(scoped, ua))
+        finance.courier_daily_earnings(finance.courier_daily_deliveries(scoped, cancels))
     ).select("date", "courier_pay")
     return (
         revenue.join(orders, "date", "full")

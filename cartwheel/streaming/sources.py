@@ -120,6 +120,14 @@ class FrameSet:
             return self.dated(name).drop("_date")
         return self._static.table(name)
 
+    @property
+    def cancellations(self) -> DataFrame:
+        """``cancel_order`` rows of the action log (a separate bronze table
+        when streaming, so lookups never scan the whole log)."""
+        if "cancellations" in self._frames:
+            return self._frames["cancellations"].drop("_date")
+        return self.user_actions.where(F.col("action") == "cancel_order")
+
     shop_orders = property(lambda self: self.table("shop_orders"))
     user_actions = property(lambda self: self.table("user_actions"))
     courier_actions = property(lambda self: self.table("courier_actions"))
