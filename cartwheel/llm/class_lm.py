@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm import text as T
+from cartwheel.llm.wordhash import Words, slices
 from cartwheel.llm.workspace import Workspace
 
 #: Words that are clustered one by one, groups of rarer words, and classes.
@@ -37,19 +37,25 @@ UNITS = END + 1
 STATES = CLASSES + 1  # the end is a class of its own
 
 
-def _word(w: Column) -> Column:
-    return F.xxhash64(w)
+def _hashes(words: Words) -> np.ndarray:
+    """The words' hashes, each with its group in place of the lowest bits.
+
+    Words with the same last three bytes share a group.
+    """
+    return words.hashes & ~(GROUPS - 1) | (words.tails * 0x9E3779B1 >> 16) % GROUPS
 
 
-def _group(w: Column) -> Column:
-    """Rare words with the same last three bytes share a group."""
-    return F.pmod(F.xxhash64(w.substr(F.greatest(F.length(w) - 2, F.lit(1)), F.lit(3))), F.lit(GROUPS)).cast("int")
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        hashes = [_hashes(Words(part.column(0))) for part in slices([batch])]
+        found, n = np.unique(np.concatenate(hashes) if hashes else np.zeros(0, np.int64), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["word", "n"])
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
-    """``word`` (hash), ``grp`` and ``n`` of each distinct word of ``texts.text``."""
-    words = texts.select(F.explode(T.words(T.ascii_folded(F.col("text")))).alias("w"))
-    return words.groupBy(_word(F.col("w")).alias("word"), _group(F.col("w")).alias("grp")).agg(F.count("*").alias("n"))
+    """``word`` (hash) and ``n`` of each distinct word of ``texts.text``."""
+    parts = texts.select("text").mapInArrow(_count_words, "word bigint, n bigint")
+    return parts.groupBy("word").agg(F.sum("n").alias("n"))
 
 
 @dataclass(frozen=True)
@@ -73,25 +79,23 @@ def _encode(lexicon, end_count: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lex: Lexicon = lexicon.value
-        for batch in batches:
-            column = batch.column("words")
-            words = column.values.to_numpy(zero_copy_only=False)
-            groups = batch.column("groups").values.to_numpy(zero_copy_only=False)
-            ends = column.offsets.to_numpy()
+        for batch in slices(batches):
+            found = Words(batch.column("text"))
+            words, ends = _hashes(found), found.ends
             at = np.minimum(np.searchsorted(lex.words, words), max(len(lex.words) - 1, 0))
             known = lex.words[at] == words if len(lex.words) else np.zeros(len(words), bool)
             unit = np.where(known, lex.units[at], -1) if len(lex.words) else np.full(len(words), -1)
             rare = unit < 0
-            units = np.where(rare, WORDS + groups, unit).astype(np.int32)
+            units = np.where(rare, WORDS + words % GROUPS, unit).astype(np.int32)
             log = np.where(known, np.log10(lex.counts[at] + 1.0), 0.0) if len(lex.words) else np.zeros(len(words))
             all_log, rare_log, seen = (_sums(x, ends) for x in (log, log * rare, known))
             lengths = np.diff(ends)
             outside, times, cuts = [], [], [0]
             for a, b in zip(ends[:-1], ends[1:], strict=True):
-                found, n = np.unique(words[a:b][~known[a:b]], return_counts=True)
-                outside.append(found)
+                rest, n = np.unique(words[a:b][~known[a:b]], return_counts=True)
+                outside.append(rest)
                 times.append(n)
-                cuts.append(cuts[-1] + len(found))
+                cuts.append(cuts[-1] + len(rest))
             with_ends = np.insert(units, ends[1:], END)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -128,8 +132,8 @@ def _contexts(classes):
             if len(units):
                 state = of[units]
                 before, after = np.roll(state, 1), np.roll(state, -1)
-                counts[0] += np.bincount(units * STATES + before, minlength=UNITS * STATES)
-                counts[1] += np.bincount(units * STATES + after, minlength=UNITS * STATES)
+                for k, near in enumerate((before, after)):
+                    counts[k] += np.bincount(units * STATES + near, minlength=UNITS * STATES)
         yield from _strips(counts)
 
     return run
@@ -170,10 +174,11 @@ def count_contexts(encoded: DataFrame, classes: np.ndarray) -> np.ndarray:
     parts = encoded.where("training").select("units").mapInArrow(_contexts(shared), schema)
     strips = parts.repartition(F.col("strip")).mapInArrow(_added, schema).toArrow()
     out = np.array_split(np.zeros((2, UNITS * STATES), np.int64), STRIPS, axis=1)
-    for k, places, counts in zip(*(c.to_pylist() for c in strips.columns), strict=True):
-        part = np.zeros(out[k].size, np.int64)
-        part[places] = counts
-        out[k] = part.reshape(out[k].shape)
+    for batch in strips.to_batches():
+        for k, places, counts in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2), strict=True):
+            part = np.zeros(out[k].size, np.int64)
+            part[places.values.to_numpy()] = counts.values.to_numpy()
+            out[k] = part.reshape(out[k].shape)
     return np.concatenate(out, axis=1).reshape(2, UNITS, STATES)
 
 
@@ -277,20 +282,17 @@ def scores(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col:
     n, v = words + n_docs, distinct + (n_docs > 0)
 
     lexicon = Lexicon.of(counts)
-    listed = rows.select("id", "training", T.words(T.ascii_folded(F.col("text"))).alias("w"))
-    hashed = listed.select("id", "training", F.transform("w", _word).alias("words"), F.transform("w", _group).alias("groups"))
     schema = (
         f"id {rows.schema['id'].dataType.simpleString()}, training boolean, n_tokens bigint, n_known bigint, "
         "log_counts double, rare_log double, units array<int>, outside array<bigint>, times array<bigint>"
     )
-    encoded = hashed.mapInArrow(_encode(spark.sparkContext.broadcast(lexicon), n_docs), schema)
+    encoded = rows.mapInArrow(_encode(spark.sparkContext.broadcast(lexicon), n_docs), schema)
     encoded = space.write(encoded.withColumn("row", F.monotonically_increasing_id()), "encoded")
 
     classes, contexts = cluster(encoded)
-    own = spark.createDataFrame([(int(w),) for w in lexicon.words[lexicon.units >= 0]], "word bigint")
-    rare = counts.join(own, "word", "left_anti").groupBy("grp").count().collect()
-    known = np.zeros(GROUPS)
-    known[[r[0] for r in rare]] = [r[1] for r in rare]
+    known = -np.bincount(lexicon.words[lexicon.units >= 0] % GROUPS, minlength=GROUPS)
+    for group, n_words in counts.groupBy(F.pmod("word", F.lit(GROUPS))).count().collect():
+        known[group] += n_words
     model = spark.sparkContext.broadcast(Model.of(classes, contexts, known))
 
     # Words outside the lexicon are rare by its definition, unless one document repeats them.

@@ -14,10 +14,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.llm import text as T
+from cartwheel.llm.wordhash import Words, signs, slices
 from cartwheel.llm.workspace import Workspace
 
 #: Each mask compares six words; their gaps differ, so that one replaced word can't break all of them.
@@ -31,12 +32,6 @@ SHIFTS = (40, 20, 0)
 _MIX = np.random.default_rng(7).integers(0, 2**63, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def hashed_words(text: Column) -> Column:
-    """A hash per run of letters and digits, whatever its case and the signs between."""
-    plain = F.lower(F.coalesce(text.cast("string"), F.lit("")))
-    return F.transform(F.filter(F.split(plain, r"[^\p{L}\p{N}]+"), lambda w: w != ""), lambda w: F.xxhash64(w))
-
-
 def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hash and first position of every seed in a sequence of word hashes."""
     words = words.view(np.uint64)
@@ -58,21 +53,23 @@ def _slots(hashes: np.ndarray, shift: int) -> np.ndarray:
     return (hashes >> np.uint64(shift)) & np.uint64(2**FILTER_BITS - 1)
 
 
+def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words = Words(batch.column(1), signs)
+        listed = pa.ListArray.from_arrays(pa.array(words.ends, pa.int32()), pa.array(words.hashes))
+        yield pa.RecordBatch.from_arrays([batch.column(0), listed], names=["item_id", "item_words"])
+
+
 def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for item, words in zip(batch.column(0).to_pylist(), _arrays(batch.column(1)), strict=True):
-            h, at = seeds(words)
+        for item, words in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            h, at = seeds(words.values.to_numpy())
             yield pa.RecordBatch.from_arrays(
                 [pa.array([item] * len(h), pa.binary()), pa.array(h.view(np.int64)), pa.array(at, pa.int32())],
                 names=["item", "seed", "item_at"],
             )
 
 
-def _arrays(column: pa.ListArray) -> Iterator[np.ndarray]:
-    flat, ends = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
-    return (flat[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True))
-
-
 def _filter_of(items: DataFrame) -> bytes:
     """The Bloom filter of all seeds; its size doesn't depend on their number."""
 
@@ -108,9 +105,9 @@ def _regions(bits: bytes, reach: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.unpackbits(np.frombuffer(bits, np.uint8)).astype(bool)
-        for batch in batches:
+        for batch in slices(batches):
             out = []
-            for row, words in enumerate(_arrays(batch.column("words"))):
+            for row, words in enumerate(Words(batch.column("text"), signs)):
                 h, at = seeds(words)
                 for shift in SHIFTS:
                     hit = held[_slots(h, shift)]
@@ -181,8 +178,8 @@ def overlaps(
 
     A passage is a stretch of at least ``min_words`` words of an item (all of
     a shorter item) of which a share of ``similarity`` stands in the document
-    in the same order and distance. Words are runs of letters and digits,
-    compared without case. Items of fewer than ten words are too short to
+    in the same order and distance. Words are runs of letters and digits
+    (any character beyond ASCII counts as a letter), compared without the case of A-Z. Items of fewer than ten words are too short to
     tell a copy from chance and match nothing, like null and empty texts.
 
     Returns a row for each document and distinct item text with such a
@@ -191,8 +188,12 @@ def overlaps(
     ``key`` (of the row's id and text). Repeated rows give one result.
     """
     space = Workspace(docs.sparkSession, "decontamination")
-    items = benchmark.select("item_id", hashed_words(F.col("text")).alias("item_words")).where(F.size("item_words") >= SPAN)
-    items = items.groupBy("item_words").agg(F.min("item_id").alias("item_id")).withColumn("item", F.unhex(F.md5(F.array_join(F.col("item_words").cast("array<string>"), " "))))
+    kind = benchmark.schema["item_id"].dataType.simpleString()
+    items = benchmark.select("item_id", F.col("text").cast("string")).mapInArrow(
+        _item_words, f"item_id {kind}, item_words array<bigint>"
+    )
+    items = items.where(F.size("item_words") >= SPAN).groupBy("item_words").agg(F.min("item_id").alias("item_id"))
+    items = items.withColumn("item", F.unhex(F.md5(F.array_join(F.col("item_words").cast("array<string>"), " "))))
     items = space.write(items, "items")
     tests = items.select("item", "item_words").mapInArrow(_item_seeds, "item binary, seed bigint, item_at int")
     tests = space.write(tests, "seeds")
@@ -200,7 +201,7 @@ def overlaps(
 
     text = docs[f"`{text_col}`"].cast("string")
     rows = docs.select(
-        docs[f"`{id_col}`"].alias("id"), T.row_key(docs[f"`{id_col}`"], text).alias("key"), hashed_words(text).alias("words")
+        docs[f"`{id_col}`"].alias("id"), T.row_key(docs[f"`{id_col}`"], text).alias("key"), text.alias("text")
     )
     kind = rows.schema["id"].dataType.simpleString()
     schema = f"id {kind}, key binary, start bigint, words array<bigint>, seeds array<bigint>, places array<int>"

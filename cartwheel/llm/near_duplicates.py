@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm import text as T
 from cartwheel.llm.components import components
+from cartwheel.llm.wordhash import Words, slices
 from cartwheel.llm.workspace import Workspace
 
 BANDS, ROWS = 25, 5
@@ -127,9 +128,10 @@ def _fingerprints(size: int):
     """Per text: a hash of its shingle set and a key for each MinHash band."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             nodes, bands = [], []
-            for found in _shingle_sets(batch.column("words"), size):
+            for words in Words(batch.column("text")):
+                found = shingles(words, size)
                 nodes.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
                 keys = (sketch(found).reshape(BANDS, ROWS) * _PLACES[:ROWS]).sum(axis=1, dtype=np.uint64)
                 keys = (keys ^ (keys >> np.uint64(31))) * _PLACES[ROWS : ROWS + BANDS]
@@ -140,11 +142,6 @@ def _fingerprints(size: int):
     return run
 
 
-def _shingle_sets(column: pa.ListArray, size: int) -> Iterator[np.ndarray]:
-    flat, offsets = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
-    return (shingles(flat[a:b], size) for a, b in zip(offsets[:-1], offsets[1:], strict=True))
-
-
 def _compare(size: int, threshold: float, tolerance: float):
     """Links within one block or between two: a count per set, and a chain that joins linked sets."""
 
@@ -154,7 +151,7 @@ def _compare(size: int, threshold: float, tolerance: float):
         others = 0 if within else int((rows["block"] == rows["one"].iloc[0]).sum())
         if not within and others in (0, len(rows)):
             return pd.DataFrame({"node": [], "other": [], "links": []})
-        sets = [shingles(np.asarray(w, np.int64), size) for w in rows["words"]]
+        sets = [shingles(w, size) for w in Words(pa.array(rows["text"], pa.large_string()))]
         i, j = similar_pairs(np.stack([sketch(s) for s in sets]), sets, others, threshold, tolerance)
         copies = rows["copies"].to_numpy(np.int64)
         links = np.bincount(i, copies[j], len(rows)) + np.bincount(j, copies[i], len(rows))
@@ -206,7 +203,7 @@ def classes(
     space = Workspace(spark, "near-duplicates")
     text = docs[f"`{text_col}`"].cast("string")
     rows = docs.select(
-        docs[f"`{id_col}`"].alias("id"), T.row_key(docs[f"`{id_col}`"], text).alias("key"), T.word_hashes(text).alias("words")
+        docs[f"`{id_col}`"].alias("id"), T.row_key(docs[f"`{id_col}`"], text).alias("key"), text.alias("text")
     )
     schema = f"id {rows.schema['id'].dataType.simpleString()}, key binary, node binary, bands array<bigint>"
     prints = space.write(rows.mapInArrow(_fingerprints(size), schema), "prints")
@@ -251,11 +248,11 @@ def _links(rows, nodes, maybe, space, size, threshold, tolerance) -> DataFrame:
         F.when(small, F.pmod(F.xxhash64("root"), F.lit(shared)).cast("string")).otherwise(F.hex("root")).alias("part"),
         F.when(small, 1).otherwise(F.ceil(F.col("members") / BLOCK)).cast("int").alias("blocks"),
     )
-    texts = rows.select("key", "words").join(dealt, "key").withColumn("block", F.pmod(F.hash("node"), "blocks"))
+    texts = rows.select("key", "text").join(dealt, "key").withColumn("block", F.pmod(F.hash("node"), "blocks"))
     met = texts.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     met = met.withColumns({"one": F.least("block", "with"), "two": F.greatest("block", "with")})
     return (
-        met.select("part", "one", "two", "block", "node", "copies", "words")
+        met.select("part", "one", "two", "block", "node", "copies", "text")
         .groupBy("part", "one", "two")
         .applyInPandas(_compare(size, threshold, tolerance), "node binary, other binary, links bigint")
     )

@@ -146,5 +146,10 @@ def judge(docs: DataFrame, text_col: str = "text", rules: Sequence[Rule] | None
 
 
 def keep_good(docs: DataFrame, text_col: str = "text", rules: Sequence[Rule] | None = None) -> DataFrame:
-    """The rows of ``docs`` that no rule rejects, with their own columns."""
-    return judge(docs, text_col, rules).where("kept").select("doc.*")
+    """The rows of ``docs`` that no rule rejects, with their own columns.
+
+    The filter also asks for a row number. Spark would otherwise move it below
+    the measures and compute these again for each mention in a rule.
+    """
+    judged = judge(docs, text_col, rules).withColumn("row", F.monotonically_increasing_id())
+    return judged.where(F.col("kept") & (F.col("row") >= 0)).select("doc.*")

@@ -28,11 +28,6 @@ def words(text: Column) -> Column:
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, BLANK_RUN))
 
 
-def word_hashes(text: Column) -> Column:
-    """A 64-bit hash of each word, equal for words that differ in the case of A-Z."""
-    return F.transform(words(ascii_folded(text)), lambda w: F.xxhash64(w))
-
-
 def row_key(*columns: Column) -> Column:
     """A 128-bit key of a row's id and text, for joining results back to rows.
 
