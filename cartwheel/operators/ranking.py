@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.operators.joins import broadcast_if_small
+from cartwheel.operators.materialize import cut_lineage
 
 
 def value_histogram(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -33,7 +33,8 @@ def cumulative_counts(
     (rows in the group) to a histogram from :func:`value_histogram`."""
     spark = hist.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sliced = hist.repartitionByRange(n, *keys, value).withColumn("_slice", F.spark_partition_id())
+    # Slice borders come from a sample, so both uses below must read one and the same slicing.
+    sliced = cut_lineage(hist.repartitionByRange(n, *keys, value).withColumn("_slice", F.spark_partition_id()))
     keys = list(keys)
     slice_totals = sliced.groupBy("_slice", *keys).agg(F.sum("cnt").alias("_slice_total"))
     by_group = Window.partitionBy(*keys) if keys else Window.partitionBy()
@@ -53,7 +54,7 @@ def cumulative_counts(
     )
     local = sliced.withColumn("_local", F.coalesce(F.sum("cnt").over(inside), F.lit(0)))
     return (
-        local.join(broadcast_if_small(offsets), ["_slice", *keys])
+        local.join(offsets, ["_slice", *keys])
         .withColumn("below", (F.col("_offset") + F.col("_local")).cast("long"))
         .drop("_slice", "_offset", "_local")
     )

@@ -52,7 +52,7 @@ def product_pair_support(spark: SparkSession, root: str, min_orders: int = 100)
     )
     a = kept.select("items", F.posexplode("items").alias("i", "name_a"))
     pairs = a.select(
-        "name_a", F.explode(F.slice("items", F.col("i") + 2, 1_000_000)).alias("name_b")
+        "name_a", F.explode(F.slice("items", F.col("i") + 2, F.size("items"))).alias("name_b")
     )
     counted = pairs.groupBy("name_a", "name_b").agg(F.count(F.lit(1)).alias("orders")).where(
         F.col("orders") >= min_orders

@@ -131,7 +131,7 @@ def join_anti(spark: SparkSession, root: str) -> DataFrame:
     """Orders of shop_orders with no delivery event (cancelled or not)."""
     t = TableSet(spark, root)
     delivered = t.courier_actions.where(F.col("action") == DELIVER_ORDER).select("order_id")
-    return sales.distinct_orders(t.shop_orders).select("order_id", "creation_time").join(
+    return sales.distinct_orders(t.shop_orders.select("order_id", "creation_time")).join(
         delivered, "order_id", "left_anti"
     )
 
@@ -270,7 +270,7 @@ def array_explode(spark: SparkSession, root: str) -> DataFrame:
 
 def date_from_timestamp(spark: SparkSession, root: str) -> DataFrame:
     """Orders per calendar day of their creation time."""
-    so = sales.distinct_orders(TableSet(spark, root).shop_orders)
+    so = sales.distinct_orders(TableSet(spark, root).shop_orders.select("order_id", "creation_time"))
     return so.groupBy(F.col("creation_time").cast("date").alias("date")).agg(
         F.count(F.lit(1)).alias("orders")
     ).orderBy("date")
@@ -284,7 +284,7 @@ def date_diff_days(spark: SparkSession, root: str) -> DataFrame:
         .groupBy("order_id")
         .agg(F.min("time").alias("delivered_at"))
     )
-    return sales.distinct_orders(t.shop_orders).join(first, "order_id").select(
+    return sales.distinct_orders(t.shop_orders.select("order_id", "creation_time")).join(first, "order_id").select(
         "order_id",
         F.datediff(F.col("delivered_at").cast("date"), F.col("creation_time").cast("date"))
         .cast("long")
@@ -294,7 +294,8 @@ def date_diff_days(spark: SparkSession, root: str) -> DataFrame:
 
 def date_literal_compare(spark: SparkSession, root: str) -> DataFrame:
     """Valid orders created before and from 2022-09-01."""
-    v = Datasets(TableSet(spark, root)).valid_orders
+    t = TableSet(spark, root)
+    v = sales.valid_orders(t.shop_orders.select("order_id", "creation_time"), t.user_actions)
     before = F.col("creation_time").cast("date") < F.lit(SEPTEMBER)
     return v.agg(
         F.count(F.when(before, 1)).alias("before"), F.count(F.when(~before, 1)).alias("from")

@@ -320,7 +320,7 @@ def campaign_overlap(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("users"))
     )
     a = sets.select("s", "users", F.posexplode("s").alias("i", "campaign_a"))
-    pairs = a.select("users", "campaign_a", F.explode(F.slice("s", F.col("i") + 2, 1_000_000)).alias("campaign_b"))
+    pairs = a.select("users", "campaign_a", F.explode(F.slice("s", F.col("i") + 2, F.size("s"))).alias("campaign_b"))
     shared = pairs.groupBy("campaign_a", "campaign_b").agg(F.sum("users").cast("long").alias("shared_users"))
     sizes = members.groupBy("ads_campaign").agg(F.count(F.lit(1)).alias("n"))
     return (

@@ -40,7 +40,7 @@ def clean_shop_orders(shop_orders: DataFrame, products: DataFrame) -> tuple[Data
         "order_id",
         "creation_time",
         "product_ids",
-        F.coalesce(F.size("product_ids"), F.lit(0)).cast("long").alias("units"),
+        F.coalesce(F.array_size("product_ids"), F.lit(0)).cast("long").alias("units"),
         F.coalesce("unknown_units", F.lit(0)).cast("long").alias("unknown_units"),
     )
     return clean, bad

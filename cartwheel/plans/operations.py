@@ -11,6 +11,7 @@ from cartwheel.operators import audience, lifecycle, sales
 from cartwheel.operators.ranking import group_median
 from cartwheel.plans.datasets import Datasets
 from cartwheel.sources.schemas import CANCEL_ORDER, CREATE_ORDER, DELIVER_ORDER
+from cartwheel.sources.sinks import TableStore
 from cartwheel.sources.tables import TableSet
 
 
@@ -122,7 +123,7 @@ def cancellation_rate_daily(spark: SparkSession, root: str) -> DataFrame:
     """Orders created per date, how many were cancelled (ever), the rate, and
     how many of those cancellations first came on a later date."""
     t = TableSet(spark, root)
-    return cancellation_rate(t.shop_orders, t.user_actions).orderBy("date")
+    return cancellation_rate(t.shop_orders.select("order_id", "creation_time"), t.user_actions).orderBy("date")
 
 
 def delivery_time_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -191,10 +192,10 @@ def cancelled_delivered_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def undelivered_valid_orders(spark: SparkSession, root: str) -> DataFrame:
     """Valid orders with no delivery event, with whether and by whom accepted."""
-    d = Datasets(TableSet(spark, root))
-    couriers = lifecycle.courier_order_facts(d.tables.courier_actions)
+    t = TableSet(spark, root)
+    couriers = lifecycle.courier_order_facts(t.courier_actions)
     return (
-        d.valid_orders.select("order_id", "creation_time")
+        sales.valid_orders(t.shop_orders.select("order_id", "creation_time"), t.user_actions)
         .join(couriers, "order_id", "left")
         .where(F.col("delivered_at").isNull())
         .select(
@@ -224,7 +225,7 @@ def hourly_order_load(spark: SparkSession, root: str) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("orders"),
             F.count(F.when(valid, 1)).alias("valid_orders"),
-            F.sum(F.when(valid, F.coalesce(F.size("product_ids"), F.lit(0))).otherwise(0))
+            F.sum(F.when(valid, F.coalesce(F.array_size("product_ids"), F.lit(0))).otherwise(0))
             .cast("long")
             .alias("units"),
         )
@@ -237,16 +238,17 @@ def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Valid orders per basket size (NULL and empty baskets are size 0) and share."""
     valid = Datasets(TableSet(spark, root)).valid_orders
     sizes = valid.groupBy(
-        F.coalesce(F.size("product_ids"), F.lit(0)).cast("long").alias("basket_size")
+        F.coalesce(F.array_size("product_ids"), F.lit(0)).cast("long").alias("basket_size")
     ).agg(F.count(F.lit(1)).alias("orders"))
     total = sizes.agg(F.sum("orders")).scalar()
     return sizes.withColumn("share", pct(F.col("orders"), total)).orderBy("basket_size")
 
 
 def order_lifecycle(spark: SparkSession, root: str) -> DataFrame:
-    """Current state of every order from the order, user and courier logs."""
+    """Current state of every order from the order, user and courier logs, written as a table."""
     t = TableSet(spark, root)
-    return lifecycle.order_lifecycle(t.shop_orders, t.user_actions, t.courier_actions)
+    states = lifecycle.order_lifecycle(t.shop_orders, t.user_actions, t.courier_actions)
+    return TableStore(spark).write("order_lifecycle", states)
 
 
 def orphan_order_actions(spark: SparkSession, root: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Snapshot reads of the raw tables.
 
 A table lives at ``<root>/<name>.parquet`` (a file or a folder of files).
-``read_table`` checks the stored schema against the declared one and then
-pins the exact list of files, so every report built from one ``TableSet``
-sees the same snapshot even if new files land while the job runs.
+``read_table`` checks the stored schema against the declared one. Spark fixes
+the list of files when a read is made, so every report built from one
+``TableSet`` sees the same snapshot even if new files land while the job runs.
 """
 
 from __future__ import annotations
@@ -17,16 +17,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str, *, snapshot: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw table with its declared schema, failing on mismatch."""
     declared = SCHEMAS[name]
     path = table_path(root, name)
-    stored = spark.read.parquet(path)
-    check_schema(name, stored.schema, declared)
-    if snapshot:
-        files = stored.inputFiles()
-        if files:
-            return spark.read.schema(declared).parquet(*sorted(files))
+    check_schema(name, spark.read.parquet(path).schema, declared)
     return spark.read.schema(declared).parquet(path)
 
 
@@ -37,15 +32,14 @@ class TableSet:
     their inputs.
     """
 
-    def __init__(self, spark: SparkSession, root: str, *, snapshot: bool = True):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self._snapshot = snapshot
         self._cache: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name, snapshot=self._snapshot)
+            self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
 
     @property

@@ -47,7 +47,8 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     if not is_directory(spark, path):
         # A single file: a glob that matches exactly that file.
         path = f"{path[:-1]}[{path[-1]}]"
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # Files count however old they are: restored or copied ones keep their timestamps.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)

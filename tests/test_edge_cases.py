@@ -6,8 +6,9 @@ from decimal import Decimal as D
 
 import pytest
 
-from cartwheel.plans import jobs
+from cartwheel.plans import jobs, operations
 from cartwheel.sources.schemas import SCHEMAS
+from tests.conftest import sf_dir
 from tests.helpers import rows
 
 T0 = dt.datetime(2022, 8, 10, 10, 0)
@@ -148,3 +149,22 @@ def test_empty_inputs_give_no_rows_and_full_schema(spark, name):
     df = getattr(jobs, name)(spark, root)
     assert df.collect() == []
     assert len(df.columns) >= 3
+
+
+def test_null_baskets_are_empty_without_ansi_mode(spark):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        sizes = operations.basket_size_distribution(spark, sf_dir("sf0.01")).select("basket_size").collect()
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+    assert min(r.basket_size for r in sizes) == 0
+
+
+def test_medians_do_not_depend_on_reused_exchanges(spark):
+    root = sf_dir("sf0.01")
+    usual = operations.delivery_time_daily(spark, root).collect()
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        assert operations.delivery_time_daily(spark, root).collect() == usual
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")

@@ -38,3 +38,9 @@ def test_snapshot_ignores_files_added_later(spark, scratch_dir):
     src.write.mode("append").parquet(f"{scratch_dir}/campaign_members.parquet")
     assert snap.count() == before
     assert read_table(spark, scratch_dir, "campaign_members").count() == 2 * before
+
+
+def test_folder_names_may_hold_spaces(spark, scratch_dir):
+    src = spark.read.parquet(f"{sf_dir('sf0.001')}/campaign_members.parquet")
+    src.write.parquet(f"{scratch_dir}/raw data/campaign_members.parquet")
+    assert read_table(spark, f"{scratch_dir}/raw data", "campaign_members").count() == src.count()

@@ -19,7 +19,8 @@ CHUNKS = 3
 
 def _split(src: str, dst: str, upto: int) -> None:
     """Write chunks [0, upto) of each streamed table as separate files, in
-    arrival (row) order, with increasing modification times."""
+    arrival (row) order, with increasing modification times; the last file
+    is a restored one with a timestamp from a month before."""
     for t in STREAMED:
         table = pq.read_table(f"{src}/{t}.parquet")
         os.makedirs(f"{dst}/{t}.parquet", exist_ok=True)
@@ -28,7 +29,8 @@ def _split(src: str, dst: str, upto: int) -> None:
             path = f"{dst}/{t}.parquet/part-{k:03d}.parquet"
             if not os.path.exists(path):
                 pq.write_table(table.slice(k * step, step), path)
-                os.utime(path, (1_700_000_000 + k, 1_700_000_000 + k))
+                changed = 1_700_000_000 + k - (30 * 86_400 if k == CHUNKS - 1 else 0)
+                os.utime(path, (changed, changed))
     for t in STATIC:
         if not os.path.exists(f"{dst}/{t}.parquet"):
             pq.write_table(pq.read_table(f"{src}/{t}.parquet"), f"{dst}/{t}.parquet")
