@@ -68,10 +68,21 @@ class Lexicon:
 
     @classmethod
     def of(cls, counts: DataFrame) -> Lexicon:
-        top = counts.select("word", "n").orderBy(F.desc("n"), "word").limit(LEXICON).toPandas()
-        order = np.argsort(top["word"].to_numpy())
-        units = np.where(order < WORDS, order, -1).astype(np.int32)
-        return cls(top["word"].to_numpy()[order], top["n"].to_numpy()[order], units)
+        # Words are taken by size class, so nothing is sorted and at most LEXICON of them leave the executors.
+        level = F.floor(8 * F.log2("n"))
+        held, least = 0, None
+        for size, n_words in sorted(counts.groupBy(level).count().collect(), reverse=True):
+            held += n_words
+            if held > LEXICON:
+                break
+            least = size
+        top = counts.where(level >= least if least is not None else F.lit(False)).select("word", "n").toArrow()
+        words, n = top["word"].to_numpy(), top["n"].to_numpy()
+        rank = np.empty(len(words), np.int64)
+        rank[np.lexsort((words, -n))] = np.arange(len(words))
+        order = np.argsort(words)
+        units = np.where(rank < WORDS, rank, -1).astype(np.int32)
+        return cls(words[order], n[order], units[order])
 
 
 def _encode(lexicon, end_count: int):
