@@ -27,7 +27,7 @@ BLOCKS = frozenset(
 ENDS = {
     "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "option": ("option",), "tr": ("tr", "td", "th"),
     "td": ("td", "th"), "th": ("td", "th"), "tbody": ("thead", "tbody", "tr", "td", "th"),
-}
+}
 SCOPES = frozenset("ul ol dl table select".split())
 
 

@@ -13,7 +13,7 @@ from tests.llm.rows import WORDS, documents, folded, sentence
 def test_only_maximal_conversations_stay(spark):
     # Made-up chat turns: conversation 1 begins 2, 3 equals 2, 4 differs in a role.
     turns = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "bot", "yes <|im_end|>"), (3, 0, "user", "hi"), (3, 1, "bot", "yes <|im_end|>"),
-             (4, 0, "bot", "hi"), (4, 0, "bot", "hi"), (None, 5, "user", "alone"), (6, None, None, None)]
+             (4, 0, "bot", "hi"), (4, 0, "bot", "hi"), (None, 5, "user", "alone"), (6, None, None, None)]
     rows = spark.createDataFrame(turns, "conv_id int, turn int, role string, text string").withColumn("n", F.lit(1))
     got = {r.conv_id: (r.n_turns, r.n_copies, r.text) for r in chat.render(rows).collect()}
     assert got == {
@@ -27,7 +27,7 @@ def test_only_maximal_conversations_stay(spark):
 
 def page(k, body):
     return (k, "http://Host.example/a", f"<html><head><title>t{k}</title></head><body><div class=top>Site name</div><div id=c{k}>"
-            f"<h1>Title {k}</h1>{body}<div class='post-comments'><p>Nice {k}!</div></div><div class=legal>All rights</div><script>'</p>'</script></body>")
+            f"<h1>Title {k}</h1>{body}<div class='post-comments'><p>Nice {k}!</div></div><div class=legal>All rights</div><script>'</p>'</script></body>")
 
 
 def test_wrapper_finds_the_article_of_an_unmarked_template(spark):
