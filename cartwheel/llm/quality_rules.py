@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cartwheel.llm import text as T
 
 #: Documents on which costs and selectivities are estimated.
-SAMPLE_ROWS = 2000
+SAMPLE_ROWS = 1000
 
 
 @dataclass(frozen=True)
@@ -107,13 +107,13 @@ def default_rules() -> list[Rule]:
     ]
 
 
-def order_rules(rows: DataFrame, rules: Sequence[Rule]) -> list[Rule]:
-    """``rules`` by rejections per second on the first rows of ``rows``, best first.
+def order_rules(sample: DataFrame, rules: Sequence[Rule]) -> list[Rule]:
+    """``rules`` by rejections per second on ``sample``, best first.
 
-    ``rows`` has the columns of :func:`measured`. Without rows the given
+    ``sample`` has the columns of :func:`measured`. Without rows the given
     order stays.
     """
-    sample = rows.drop("doc").limit(SAMPLE_ROWS).persist()
+    sample = sample.drop("doc").persist()
     try:
         n = sample.count()
         worth = {}
@@ -140,9 +140,11 @@ def judge(docs: DataFrame, text_col: str = "text", rules: Sequence[Rule] | None
     One row for each row of ``docs``, repeated rows included. A rule that has
     no answer (null) doesn't reject.
     """
-    rows = measured(docs, text_col)
-    ordered = order_rules(rows, default_rules() if rules is None else rules)
-    return rows.withColumn("kept", cascade(ordered).isNull())
+    # take() reads as few partitions as it needs; a limit() would visit all of them.
+    texts = docs.select(docs[f"`{text_col}`"].cast("string").alias("text")).take(SAMPLE_ROWS)
+    sample = measured(docs.sparkSession.createDataFrame(texts, "text string"))
+    ordered = order_rules(sample, default_rules() if rules is None else rules)
+    return measured(docs, text_col).withColumn("kept", cascade(ordered).isNull())
 
 
 def keep_good(docs: DataFrame, text_col: str = "text", rules: Sequence[Rule] | None = None) -> DataFrame:
