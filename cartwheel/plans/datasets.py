@@ -2,9 +2,10 @@
 
 ``Datasets`` wraps a :class:`~cartwheel.sources.TableSet` and builds each
 intermediate once (valid orders, priced items, order values, ...). With
-``persist=True`` the widely reused ones are cached, which is what a job that
-runs several reports over one snapshot wants; the cache is recomputed from
-lineage if an executor is lost.
+``persist=True`` valid orders and order values are cached, which is what a job
+that runs several reports over one snapshot wants; priced units, one row per
+basket element, are cheaper to derive again than to keep. The cache is recomputed
+from lineage if an executor is lost.
 """
 
 from __future__ import annotations
@@ -19,10 +20,9 @@ from cartwheel.sources.tables import TableSet
 
 
 class Datasets:
-    def __init__(self, tables: TableSet, persist: bool = False, with_vat: bool = False):
+    def __init__(self, tables: TableSet, persist: bool = False):
         self.tables = tables
         self._persist = persist
-        self._with_vat = with_vat
         self._persisted: list[DataFrame] = []
 
     def _keep(self, df: DataFrame) -> DataFrame:
@@ -46,15 +46,13 @@ class Datasets:
 
     @cached_property
     def items(self) -> DataFrame:
-        """Priced units of valid orders (with VAT columns when ``with_vat``)."""
-        if self._with_vat:
-            return self.taxed_items
+        """Priced units of valid orders."""
         return sales.order_items(self.valid_orders, self.tables.products)
 
     @cached_property
     def taxed_items(self) -> DataFrame:
         """Priced units of valid orders with vat_rate and unit_tax."""
-        return self._keep(sales.order_items(self.valid_orders, self.catalog))
+        return sales.order_items(self.valid_orders, self.catalog)
 
     @cached_property
     def order_values(self) -> DataFrame:

@@ -51,7 +51,7 @@ def monthly_gross_profit(spark: SparkSession, root: str) -> DataFrame:
 
 def tax_by_rate_daily(spark: SparkSession, root: str) -> DataFrame:
     """Units, revenue, included VAT and net revenue per creation date and rate."""
-    items = Datasets(TableSet(spark, root), with_vat=True).taxed_items
+    items = Datasets(TableSet(spark, root)).taxed_items
     return (
         items.groupBy("date", "vat_rate")
         .agg(

@@ -23,6 +23,15 @@ def _split(df: DataFrame, usable):
     return flagged.where("_ok").drop("_ok"), flagged.where(~F.col("_ok")).drop("_ok")
 
 
+def _write_by_date(store: TableStore, name: str, dated: DataFrame, date: str) -> DataFrame:
+    """Write a table in folders by ``date``.
+
+    Each task holds a range of dates, and a busy date is split by order over
+    several tasks, so there are about as many files as tasks and dates together.
+    """
+    return store.write(name, dated.repartitionByRange(date, "order_id"), partition_by=[date]).drop(date)
+
+
 def clean_shop_orders(shop_orders: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean, quarantine): one row per order with units and unknown units."""
     good, bad = _split(
@@ -83,8 +92,7 @@ def ingest_shop_orders(spark: SparkSession, root: str) -> DataFrame:
     store = TableStore(spark)
     store.write("shop_orders_quarantine", bad)
     dated = clean.withColumn("creation_date", F.col("creation_time").cast("date"))
-    written = store.write("shop_orders_clean", dated, partition_by=["creation_date"])
-    return written.drop("creation_date")
+    return _write_by_date(store, "shop_orders_clean", dated, "creation_date")
 
 
 def _ingest_log(spark, root, table, actor, actions) -> DataFrame:
@@ -93,7 +101,7 @@ def _ingest_log(spark, root, table, actor, actions) -> DataFrame:
     store = TableStore(spark)
     store.write(f"{table}_quarantine", bad)
     dated = clean.withColumn("event_date", F.col("time").cast("date"))
-    return store.write(f"{table}_clean", dated, partition_by=["event_date"]).drop("event_date")
+    return _write_by_date(store, f"{table}_clean", dated, "event_date")
 
 
 def ingest_user_actions(spark: SparkSession, root: str) -> DataFrame:

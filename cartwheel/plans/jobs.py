@@ -202,7 +202,7 @@ def daily_costs(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_vat(spark: SparkSession, root: str) -> DataFrame:
     """Included VAT per creation date, rounded per unit."""
-    return finance.daily_vat(_data(spark, root, with_vat=True).taxed_items).orderBy("date")
+    return finance.daily_vat(_data(spark, root).taxed_items).orderBy("date")
 
 
 def campaign_activity(spark: SparkSession, root: str) -> DataFrame:

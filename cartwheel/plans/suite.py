@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,28 +32,27 @@ def build_reports(d: Datasets) -> dict[str, DataFrame]:
 def report_suite(spark: SparkSession, root: str) -> DataFrame:
     """Write the seven report tables from one snapshot of the inputs.
 
-    The inputs are listed once (a snapshot of their files) and the shared
-    intermediates (valid orders, priced units, order values) are cached for
-    the run. All seven tables are written as staged runs first and made
-    current together at the end, so a failed run leaves every previous table
-    in place. Returns one row per report with the number of rows written.
+    The inputs are listed once (a snapshot of their files); valid orders and
+    order values, which several reports read, are cached for the run. The seven
+    tables are written under one run id and become current with one marker, so
+    readers never see new tables beside old ones, and a failed run leaves every
+    previous table in place. Returns one row per report with the number of rows
+    written.
     """
-    d = Datasets(TableSet(spark, root), persist=True, with_vat=True)
+    d = Datasets(TableSet(spark, root), persist=True)
     store = TableStore(spark)
-    seq = time.time_ns()
+    run = store.new_run()
     try:
-        staged = {name: store.stage(name, df, seq=seq) for name, df in build_reports(d).items()}
+        reports_of_run = build_reports(d)
+        for name, df in reports_of_run.items():
+            store.stage(name, df, run)
     finally:
         d.release()
-    for name, run in staged.items():
-        store.commit(name, run)
+    store.commit(run)
     counts = [
         spark.read.parquet(store.run_path(name, run)).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("report"), "row_count"
         )
-        for name, run in staged.items()
+        for name in reports_of_run
     ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out.orderBy("report")
+    return reduce(DataFrame.unionByName, counts).orderBy("report")

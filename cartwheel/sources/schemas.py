@@ -61,6 +61,24 @@ SCHEMAS: dict[str, T.StructType] = {
     "campaign_members": CAMPAIGN_MEMBERS,
 }
 
+# Tables that only planning and pricing jobs read; an input folder may lack them.
+PLANNING_SCHEMAS: dict[str, T.StructType] = {
+    "product_prices": T.StructType(
+        [
+            T.StructField("product_id", T.LongType()),
+            T.StructField("valid_from", T.DateType()),
+            T.StructField("price", T.DecimalType(12, 2)),
+        ]
+    ),
+    "courier_shifts": T.StructType(
+        [
+            T.StructField("courier_id", T.LongType()),
+            T.StructField("shift_start", T.TimestampNTZType()),
+            T.StructField("shift_end", T.TimestampNTZType()),
+        ]
+    ),
+}
+
 # Action names of the two event logs.
 CREATE_ORDER = "create_order"
 CANCEL_ORDER = "cancel_order"

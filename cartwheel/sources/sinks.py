@@ -1,14 +1,19 @@
 """Report tables: versioned writes made visible by a commit marker.
 
-Each write goes to a fresh run folder ``<root>/<table>/run=<id>``; only once
-Spark has committed the data is an empty marker ``<root>/<table>/_commits/<id>``
-created, and readers only ever see committed runs. A failed or interrupted
-run therefore never replaces the previous table. Run ids sort in commit
-order: a nanosecond clock by default, or a caller's sequence number (a
-micro-batch id), which also makes replaying that sequence number a no-op.
-
-Old runs are left in place for the operator's retention policy; nothing
-here deletes files.
+Each write goes to a fresh folder ``<root>/<table>/_runs/<run>``. Once Spark has
+committed the data, an empty marker ``<root>/_commits/<run>`` is created, and
+readers only ever see marked runs, so a failed or interrupted run never replaces
+the previous table. Tables written under one run id become current together,
+with one marker.
+
+Spark skips folders whose names begin with an underscore: opening a table's own
+folder never mixes its runs. Readers use :meth:`TableStore.current`, or open the
+folder that :meth:`TableStore.current_path` names.
+
+Run ids sort in commit order: a nanosecond clock by default, or a caller's
+sequence number (a micro-batch id), which also makes replaying that sequence
+number a no-op. Nothing here deletes files; :meth:`TableStore.superseded` lists
+the folders that a retention job may remove.
 """
 
 from __future__ import annotations
@@ -68,20 +73,36 @@ class TableStore:
         self.root = (root or output_root(spark)).rstrip("/")
         self._fs = _Fs(spark, self.root)
 
-    def _commits(self, name: str) -> str:
-        return f"{self.root}/{name}/_commits"
-
     def committed_runs(self, name: str) -> list[str]:
         """Committed run ids of ``name``, oldest first."""
-        return sorted(self._fs.names(self._commits(name)))
+        marked = set(self._fs.names(f"{self.root}/_commits"))
+        return sorted(marked.intersection(self._fs.names(f"{self.root}/{name}/_runs")))
 
     def run_path(self, name: str, run: str) -> str:
-        return f"{self.root}/{name}/run={run}"
+        return f"{self.root}/{name}/_runs/{run}"
+
+    def current_path(self, name: str) -> str | None:
+        """The folder that holds the current rows of ``name``, or None."""
+        runs = self.committed_runs(name)
+        return self.run_path(name, runs[-1]) if runs else None
+
+    def superseded(self, name: str) -> list[str]:
+        """Folders of committed runs that a later one has replaced.
+
+        Queries started earlier may still read them, so a retention job should
+        leave each for as long as the longest query takes.
+        """
+        return [self.run_path(name, r) for r in self.committed_runs(name)[:-1]]
 
     def has_run(self, name: str, seq: int) -> bool:
         prefix = f"{seq:020d}-"
         return any(r.startswith(prefix) for r in self.committed_runs(name))
 
+    def new_run(self, seq: int | None = None) -> str:
+        """An unused run id that sorts after those of earlier runs."""
+        number = time.time_ns() if seq is None else seq
+        return f"{number:020d}-{uuid.uuid4().hex[:8]}"
+
     def write(
         self,
         name: str,
@@ -99,30 +120,28 @@ class TableStore:
             done = [r for r in self.committed_runs(name) if r.startswith(f"{seq:020d}-")]
             if done:
                 return self._read([self.run_path(name, done[-1])], df.schema, fmt)
-        run = self.stage(name, df, partition_by, seq, fmt)
-        self.commit(name, run)
+        run = self.new_run(seq)
+        self.stage(name, df, run, partition_by, fmt)
+        self.commit(run)
         return self._read([self.run_path(name, run)], df.schema, fmt)
 
     def stage(
         self,
         name: str,
         df: DataFrame,
+        run: str,
         partition_by: Sequence[str] = (),
-        seq: int | None = None,
         fmt: str = "parquet",
-    ) -> str:
-        """Write ``df`` as an uncommitted run of ``name``; return the run id."""
-        number = time.time_ns() if seq is None else seq
-        run = f"{number:020d}-{uuid.uuid4().hex[:8]}"
+    ) -> None:
+        """Write ``df`` as the rows of ``name`` in ``run``, not yet current."""
         writer = df.write.mode("errorifexists").format(fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(self.run_path(name, run))
-        return run
 
-    def commit(self, name: str, run: str) -> None:
-        """Make a staged run the current one."""
-        self._fs.touch(f"{self._commits(name)}/{run}")
+    def commit(self, run: str) -> None:
+        """Make every table staged under ``run`` current, all at once."""
+        self._fs.touch(f"{self.root}/_commits/{run}")
 
     def _read(self, paths, schema, fmt):
         reader = self.spark.read.format(fmt)
@@ -132,18 +151,5 @@ class TableStore:
 
     def current(self, name: str, schema=None, fmt: str = "parquet") -> DataFrame | None:
         """The newest committed run of ``name``, or None."""
-        runs = self.committed_runs(name)
-        if not runs:
-            return None
-        return self._read([self.run_path(name, runs[-1])], schema, fmt)
-
-    def all_runs(self, name: str, schema=None, fmt: str = "parquet") -> DataFrame | None:
-        """Every committed run of ``name`` together (an append-only table)."""
-        runs = self.committed_runs(name)
-        if not runs:
-            return None
-        paths = [self.run_path(name, r) for r in runs]
-        reader = self.spark.read.format(fmt).option("basePath", f"{self.root}/{name}")
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.load(paths)
+        path = self.current_path(name)
+        return None if path is None else self._read([path], schema, fmt)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.sources.schemas import SCHEMAS, check_schema
+from cartwheel.sources.schemas import PLANNING_SCHEMAS, SCHEMAS, check_schema
 
 
 def table_path(root: str, name: str) -> str:
@@ -19,7 +19,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw table with its declared schema, failing on mismatch."""
-    declared = SCHEMAS[name]
+    declared = (SCHEMAS | PLANNING_SCHEMAS)[name]
     path = table_path(root, name)
     check_schema(name, spark.read.parquet(path).schema, declared)
     return spark.read.schema(declared).parquet(path)

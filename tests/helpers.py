@@ -9,6 +9,8 @@ TABLES = [
     "user_actions",
     "courier_actions",
     "campaign_members",
+    "product_prices",
+    "courier_shifts",
 ]
 
 
