@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.numeric import money, ratio
-from cartwheel.operators.audience import first_seen, valid_creations
-from cartwheel.operators.sales import cancelled_order_ids
+from cartwheel.operators.audience import first_seen
+from cartwheel.operators.sales import cancelled_order_ids, distinct_orders, order_items, order_value
 from cartwheel.operators.series import running_totals
+from cartwheel.sources.schemas import CREATE_ORDER
 
 DEFAULT_BUDGET = 250000
 
@@ -48,19 +49,35 @@ def campaign_activity(campaign_members: DataFrame, user_actions: DataFrame) -> D
     )
 
 
-def campaign_payers(campaign_members: DataFrame, user_actions: DataFrame) -> DataFrame:
-    """Members with a ``create_order`` of a valid order at any time, with the
-    date of their earliest action of any kind: ads_campaign, user_id, start_date.
+def member_orders(campaign_members: DataFrame, user_actions: DataFrame) -> DataFrame:
+    """One row per campaign member and order in their log: user_id, order_id,
+    first_time and whether the member ``bought`` it (created, never cancelled).
+
+    The payback figures need nothing else of the log. Materialise this small
+    table where several of them are derived from it.
     """
-    acts = member_actions(campaign_members, user_actions)
-    payers = valid_creations(acts, cancelled_order_ids(user_actions)).select("user_id").distinct()
-    first = first_seen(acts, "user_id").withColumnRenamed("first_date", "start_date")
-    return (
-        members(campaign_members)
-        .join(payers, "user_id", "left_semi")
-        .join(first, "user_id")
-        .select("ads_campaign", "user_id", "start_date")
+    acts = member_actions(campaign_members, user_actions).groupBy("user_id", "order_id").agg(
+        F.min("time").alias("first_time"), F.max(F.col("action") == CREATE_ORDER).alias("created")
     )
+    cancelled = cancelled_order_ids(user_actions).distinct().withColumn("cancelled", F.lit(True))
+    bought = F.coalesce("created", F.lit(False)) & F.col("cancelled").isNull()
+    return acts.join(cancelled, "order_id", "left").select("user_id", "order_id", "first_time", bought.alias("bought"))
+
+
+def bought_order_values(orders: DataFrame, shop_orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Values of the orders that members bought, from :func:`member_orders`; no other order is priced."""
+    wanted = orders.where("bought").select("order_id")
+    return order_value(order_items(distinct_orders(shop_orders.join(wanted, "order_id", "left_semi")), products))
+
+
+def campaign_payers(campaign_members: DataFrame, orders: DataFrame) -> DataFrame:
+    """Members who ever bought an order, with the date of their earliest action
+    of any kind: ads_campaign, user_id, start_date. ``orders`` is :func:`member_orders`.
+    """
+    payers = orders.groupBy("user_id").agg(
+        F.min("first_time").cast("date").alias("start_date"), F.max("bought").alias("pays")
+    )
+    return members(campaign_members).join(payers.where("pays"), "user_id").select("ads_campaign", "user_id", "start_date")
 
 
 def campaign_cac(payers: DataFrame, budget: int = DEFAULT_BUDGET) -> DataFrame:
@@ -72,23 +89,12 @@ def campaign_cac(payers: DataFrame, budget: int = DEFAULT_BUDGET) -> DataFrame:
     )
 
 
-def campaign_orders(payers: DataFrame, user_actions: DataFrame) -> DataFrame:
-    """Distinct (ads_campaign, order_id) of valid orders created by a payer."""
-    payer_users = payers.select("user_id").distinct()
-    acts = user_actions.join(payer_users, "user_id", "left_semi")
-    creations = valid_creations(acts, cancelled_order_ids(user_actions)).select("user_id", "order_id")
-    return creations.join(payers.select("ads_campaign", "user_id"), "user_id").select(
-        "ads_campaign", "order_id"
-    ).distinct()
-
-
-def campaign_cumulative_revenue(
-    payers: DataFrame, user_actions: DataFrame, order_values: DataFrame
-) -> DataFrame:
+def campaign_cumulative_revenue(payers: DataFrame, orders: DataFrame, order_values: DataFrame) -> DataFrame:
     """Revenue per campaign and creation date from its payers' valid orders,
     each order once per campaign, with the campaign's running total.
     """
-    orders = campaign_orders(payers, user_actions)
+    bought = orders.where("bought").select("user_id", "order_id")
+    orders = bought.join(payers, "user_id").select("ads_campaign", "order_id").distinct()
     daily = (
         orders.join(order_values.select("order_id", "date", "revenue"), "order_id")
         .groupBy("ads_campaign", "date")

@@ -3,7 +3,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.numeric import money, pct, ratio
@@ -246,19 +246,20 @@ def campaign_summary(
     """One row per campaign: reach, payers, CAC, payer revenue, ARPPU and the
     first day on which cumulative ARPPU reached CAC."""
     d = Datasets(TableSet(spark, root))
-    t = d.tables
-    members = campaigns.members(t.campaign_members)
-    active_users = t.user_actions.select("user_id").distinct().withColumn("a", F.lit(1))
+    joined, orders = d.tables.campaign_members, d.member_orders
+    active_users = orders.select("user_id").distinct().withColumn("a", F.lit(1))
     reach = (
-        members.join(active_users, "user_id", "left")
+        campaigns.members(joined)
+        .join(active_users, "user_id", "left")
         .groupBy("ads_campaign")
         .agg(F.count(F.lit(1)).alias("members"), F.count("a").alias("active_members"))
     )
-    payers = campaigns.campaign_payers(t.campaign_members, t.user_actions)
+    values = cut_lineage(d.member_order_values)
+    payers = campaigns.campaign_payers(joined, orders)
     cac = campaigns.campaign_cac(payers, budget)
-    cumulative = campaigns.campaign_cumulative_revenue(payers, t.user_actions, d.order_values)
+    cumulative = campaigns.campaign_cumulative_revenue(payers, orders, values)
     revenue = cumulative.groupBy("ads_campaign").agg(F.sum("revenue").alias("revenue"))
-    payback = reports.campaign_payback(t.campaign_members, t.user_actions, d.order_values, budget)
+    payback = reports.campaign_payback(joined, orders, values, budget)
     payback_day = (
         payback.where(F.col("cumulative_arppu") >= F.col("cac"))
         .groupBy("ads_campaign")
@@ -282,6 +283,59 @@ def campaign_summary(
     )
 
 
+def campaign_lift(spark: SparkSession, root: str) -> DataFrame:
+    """First-week revenue and day 7 retention of campaign members against users
+    whom no campaign brought and who started on the same dates.
+
+    Members without such a user on their start date are left out. Users are summed
+    per campaign (none for organic ones) and start date, so the comparison itself
+    only reads a row for each of these.
+    """
+    d = Datasets(TableSet(spark, root))
+    ua = d.tables.user_actions
+    # A user has at most one entry per date.
+    days = ua.groupBy("user_id").agg(F.collect_set(F.col("time").cast("date")).alias("days"))
+    start = F.array_min("days")
+    users = days.select(
+        "user_id", start.alias("start_date"), F.array_contains("days", F.date_add(start, 7)).cast("int").alias("retained")
+    )
+    created = ua.where(F.col("action") == CREATE_ORDER).select("user_id", "order_id").distinct()
+    daily = created.join(d.order_values, "order_id").groupBy("user_id", "date").agg(F.sum("revenue").alias("revenue"))
+    spent = (
+        daily.join(users, "user_id")
+        .where(F.datediff("date", "start_date").between(0, 6))
+        .groupBy("user_id")
+        .agg(F.sum("revenue").cast("double").alias("revenue"))
+    )
+    groups = (
+        users.join(spent, "user_id", "left")
+        .join(campaigns.members(d.tables.campaign_members), "user_id", "left")
+        .groupBy("start_date", "ads_campaign")
+        .agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"), F.sum("retained").alias("retained"))
+    )
+    same_start = Window.partitionBy("start_date")
+    organic = F.col("ads_campaign").isNull()
+
+    def organic_mean(value: str) -> Column:
+        return F.max(F.when(organic, F.col(value) / F.col("n"))).over(same_start)
+
+    compared = groups.withColumns(
+        {"organic_revenue": organic_mean("revenue"), "organic_retained": organic_mean("retained")}
+    ).where(~organic & F.col("organic_revenue").isNotNull())
+    n = F.sum("n")
+    return (
+        compared.groupBy("ads_campaign")
+        .agg(
+            n.alias("members"),
+            (F.sum("revenue") / n).alias("revenue_per_member"),
+            (F.sum(F.col("organic_revenue") * F.col("n")) / n).alias("organic_revenue"),
+            (F.sum("retained") / n).alias("retention"),
+            (F.sum(F.col("organic_retained") * F.col("n")) / n).alias("organic_retention"),
+        )
+        .orderBy("ads_campaign")
+    )
+
+
 def daily_growth_all_days(spark: SparkSession, root: str) -> DataFrame:
     """New and cumulative users and couriers on every date either appears,
     with growth of the totals against the previous row."""

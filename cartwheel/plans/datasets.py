@@ -15,7 +15,8 @@ from functools import cached_property
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from cartwheel.operators import audience, sales
+from cartwheel.operators import audience, campaigns, sales
+from cartwheel.operators.materialize import cut_lineage
 from cartwheel.sources.tables import TableSet
 
 
@@ -61,3 +62,13 @@ class Datasets:
     @cached_property
     def first_day_orders(self) -> DataFrame:
         return audience.first_day_orders(self.tables.user_actions)
+
+    @cached_property
+    def member_orders(self) -> DataFrame:
+        """Orders in the log of campaign members, written once for all readers."""
+        return cut_lineage(campaigns.member_orders(self.tables.campaign_members, self.tables.user_actions))
+
+    @cached_property
+    def member_order_values(self) -> DataFrame:
+        """Values of the orders that campaign members bought."""
+        return campaigns.bought_order_values(self.member_orders, self.tables.shop_orders, self.tables.products)

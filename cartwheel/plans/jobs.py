@@ -70,8 +70,7 @@ def campaign_payback(
 ) -> DataFrame:
     """Cumulative ARPPU against CAC per campaign and day; written as a table."""
     d = _data(spark, root)
-    t = d.tables
-    report = reports.campaign_payback(t.campaign_members, t.user_actions, d.order_values, budget)
+    report = reports.campaign_payback(d.tables.campaign_members, d.member_orders, d.member_order_values, budget)
     written = publish(spark, "campaign_payback", report)
     offset = F.regexp_extract("day", r"(-?\d+)$", 1).cast("int")
     return written.orderBy("ads_campaign", offset)
@@ -214,7 +213,7 @@ def campaign_activity(spark: SparkSession, root: str) -> DataFrame:
 def campaign_payers(spark: SparkSession, root: str) -> DataFrame:
     """Paying campaign members with their first active date."""
     t = TableSet(spark, root)
-    return campaigns.campaign_payers(t.campaign_members, t.user_actions)
+    return campaigns.campaign_payers(t.campaign_members, campaigns.member_orders(t.campaign_members, t.user_actions))
 
 
 def campaign_cac(
@@ -227,9 +226,8 @@ def campaign_cac(
 def campaign_cumulative_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Daily and running revenue from each campaign's payers."""
     d = _data(spark, root)
-    t = d.tables
-    payers = campaigns.campaign_payers(t.campaign_members, t.user_actions)
-    return campaigns.campaign_cumulative_revenue(payers, t.user_actions, d.order_values).orderBy(
+    payers = campaigns.campaign_payers(d.tables.campaign_members, d.member_orders)
+    return campaigns.campaign_cumulative_revenue(payers, d.member_orders, d.member_order_values).orderBy(
         "ads_campaign", "date"
     )
 

@@ -104,18 +104,20 @@ def new_vs_returning_revenue(order_values: DataFrame, first_day: DataFrame) -> D
 
 def campaign_payback(
     campaign_members: DataFrame,
-    user_actions: DataFrame,
+    orders: DataFrame,
     order_values: DataFrame,
     budget: int = campaigns.DEFAULT_BUDGET,
 ) -> DataFrame:
     """Cumulative revenue per payer against cost per payer, per campaign and day.
 
     Day 0 is the campaign's earliest payer activity; the divisor is the
-    all-time payer count. Sorted by campaign, then numeric day offset.
+    all-time payer count. ``orders`` is
+    :func:`cartwheel.operators.campaigns.member_orders`. Sorted by campaign, then
+    numeric day offset.
     """
-    payers = campaigns.campaign_payers(campaign_members, user_actions)
+    payers = campaigns.campaign_payers(campaign_members, orders)
     cac = campaigns.campaign_cac(payers, budget)
-    cumulative = campaigns.campaign_cumulative_revenue(payers, user_actions, order_values)
+    cumulative = campaigns.campaign_cumulative_revenue(payers, orders, order_values)
     offset = F.datediff("date", "cohort_start")
     return (
         cumulative.join(cac, "ads_campaign")

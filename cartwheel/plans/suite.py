@@ -20,7 +20,7 @@ def build_reports(d: Datasets) -> dict[str, DataFrame]:
         "product_revenue_share": reports.product_revenue_share(d.items),
         "growth_metrics": reports.growth_metrics(t.user_actions, t.courier_actions),
         "new_vs_returning_revenue": reports.new_vs_returning_revenue(d.order_values, d.first_day_orders),
-        "campaign_payback": reports.campaign_payback(t.campaign_members, t.user_actions, d.order_values),
+        "campaign_payback": reports.campaign_payback(t.campaign_members, d.member_orders, d.order_values),
         "daily_gross_profit": reports.daily_gross_profit(
             d.valid_orders, d.catalog, t.courier_actions, t.user_actions
         ),

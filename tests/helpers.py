@@ -1,3 +1,4 @@
+import os
 from collections import Counter
 
 import duckdb
@@ -29,6 +30,8 @@ def rows(df):
 def duck_rows(root: str, sql: str):
     con = duckdb.connect()
     for t in TABLES:
+        if not os.path.exists(f"{root}/{t}.parquet"):
+            continue
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     return [tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()]
 

@@ -78,7 +78,7 @@ def test_report_plans_stay_in_the_jvm_and_avoid_nested_loops(spark, name):
         "product_revenue_share": lambda: reports.product_revenue_share(d.items),
         "growth_metrics": lambda: reports.growth_metrics(t.user_actions, t.courier_actions),
         "new_vs_returning_revenue": lambda: reports.new_vs_returning_revenue(d.order_values, d.first_day_orders),
-        "campaign_payback": lambda: reports.campaign_payback(t.campaign_members, t.user_actions, d.order_values),
+        "campaign_payback": lambda: reports.campaign_payback(t.campaign_members, d.member_orders, d.order_values),
         "daily_gross_profit": lambda: reports.daily_gross_profit(
             d.valid_orders, d.catalog, t.courier_actions, t.user_actions
         ),
