@@ -10,6 +10,7 @@ texts are then compared word by word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -21,8 +22,9 @@ from cartwheel.llm import text as T
 from cartwheel.llm.wordhash import Words, signs, slices
 from cartwheel.llm.workspace import Workspace
 
-#: Each mask compares six words; their gaps differ, so that one replaced word can't break all of them.
-MASKS = ("111111", "11011011", "1101010011")
+#: Each mask compares six words. In a passage of ten words or more of which up to a fifth are replaced, at
+#: least one mask fits somewhere between the replaced ones, wherever these are.
+MASKS = ("111111", "11011011", "1101010011", "11100111", "111010101")
 SPAN = max(map(len, MASKS))
 #: Bits of the Bloom filter (2 MB), each hash setting three.
 FILTER_BITS = 24
@@ -135,18 +137,20 @@ def _regions(bits: bytes, reach: int):
     return run
 
 
-def best_overlap(equal: np.ndarray, similarity: float) -> tuple[int, int]:
-    """Start and end of the longest-matching stretch whose share of equal words is ``similarity`` or more.
+def longest_overlap(equal: np.ndarray, similarity: float) -> tuple[int, int]:
+    """Start and end of the longest stretch whose share of equal words is ``similarity`` or more.
 
-    An equal word counts 1 - similarity and another one -similarity, so every
-    stretch with a sum of 0 or more qualifies, and the one with the highest
-    sum is taken.
+    With a similarity of p / q an equal word counts q - p and another one -p, so
+    the stretches with a sum of 0 or more qualify. The farthest start for an end
+    is the first place where the running sum is no higher than at the end. Of
+    equally long stretches the one with more equal words is taken.
     """
-    total = np.concatenate([[0.0], np.cumsum(np.where(equal, 1 - similarity, -similarity))])
-    lowest = np.minimum.accumulate(total)
-    end = int(np.argmax(total - lowest))
-    start = int(np.argmin(total[: end + 1]))
-    return start, end
+    p, q = Fraction(str(similarity)).as_integer_ratio()
+    total = np.concatenate([[0], np.cumsum(np.where(equal, q - p, -p))])
+    starts = np.searchsorted(-np.minimum.accumulate(total), -total)
+    ends = np.arange(len(total))
+    end = np.lexsort((-ends, total - total[starts], ends - starts))[-1]
+    return int(starts[end]), int(end)
 
 
 def _verify(min_words: int, similarity: float):
@@ -156,7 +160,7 @@ def _verify(min_words: int, similarity: float):
             for row, (words, item, shift) in enumerate(zip(f["words"], f["item_words"], f["shift"], strict=True)):
                 lo, hi = max(0, -shift), min(len(item), len(words) - shift)
                 equal = item[lo:hi] == words[lo + shift : hi + shift]
-                start, end = best_overlap(equal, similarity)
+                start, end = longest_overlap(equal, similarity)
                 if end - start >= min(min_words, len(item)):
                     found.append((row, lo + start + shift, end - start, int(equal[start:end].sum())))
             rows, at, length, same = (list(x) for x in zip(*found, strict=True)) if found else ([], [], [], [])
@@ -218,7 +222,7 @@ def overlaps(
         .select("id", "key", "item", "start", "words", "item_words", "shift")
         .mapInPandas(_verify(min_words, similarity), f"id {kind}, key binary, item binary, at bigint, length bigint, same bigint")
     )
-    best = F.max(F.struct("same", "length", (-F.col("at")).alias("at"))).alias("best")
+    best = F.max(F.struct("length", "same", (-F.col("at")).alias("at"))).alias("best")
     return (
         compared.groupBy("key", "item")
         .agg(F.first("id").alias("id"), best)

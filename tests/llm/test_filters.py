@@ -1,8 +1,10 @@
 """Quality rules, line dedup, near duplicates and decontamination against plain versions of themselves."""
 
 import collections
+import itertools
 import random
 
+import numpy as np
 import pytest
 
 from cartwheel.llm import decontamination, line_dedup, near_duplicates, quality_rules
@@ -99,6 +101,29 @@ def test_passages_are_found_although_words_differ(spark):
     assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == {2, 3, 4, 5}
 
 
+def test_each_passage_with_a_fifth_of_its_words_replaced_is_found(spark):
+    items, texts, want = [], [], {}
+    for n in range(10, 21):
+        items.append([f"item{n}word{k}" for k in range(n)])
+        for gone in itertools.combinations(range(n), min(n // 5, 3)):
+            if n in (10, 13, 15) or gone[0] < 2 or gone[-1] > n - 3:
+                want[len(texts)] = (n - 10, 3, n, n - len(gone))
+                texts.append(" ".join(["a", "b", "c", *("other" if k in gone else w for k, w in enumerate(items[-1])), "d"]))
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id int, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(x)) for k, x in enumerate(items)], "item_id int, text string")
+    found = decontamination.overlaps(docs, benchmark).collect()
+    assert {r.id: (r.item_id, r.start, r.length, r.matching) for r in found} == want
+
+
+def test_longest_overlap_equals_all_comparisons():
+    rnd = np.random.default_rng(8)
+    for _ in range(500):
+        equal = rnd.random(rnd.integers(0, 30)) < 0.75
+        stretches = [(b - a, equal[a:b].sum()) for a in range(len(equal)) for b in range(a + 1, len(equal) + 1)]
+        start, end = decontamination.longest_overlap(equal, 0.8)
+        assert (end - start, equal[start:end].sum()) == max((x for x in stretches if 5 * x[1] >= 4 * x[0]), default=(0, 0))
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], SCHEMA)
     benchmark = spark.createDataFrame([], "item_id int, text string")
