@@ -26,6 +26,8 @@ from cartwheel.llm.workspace import Workspace
 #: least one mask fits somewhere between the replaced ones, wherever these are.
 MASKS = ("111111", "11011011", "1101010011", "11100111", "111010101")
 SPAN = max(map(len, MASKS))
+#: Shorter items match nothing; those with fewer than SPAN words only match whole and without a difference.
+LEAST_WORDS = min(map(len, MASKS))
 #: Bits of the Bloom filter (2 MB), each hash setting three.
 FILTER_BITS = 24
 #: Places in the filter are read from these bits of a hash.
@@ -160,7 +162,7 @@ def _verify(min_words: int, similarity: float):
             for row, (words, item, shift) in enumerate(zip(f["words"], f["item_words"], f["shift"], strict=True)):
                 lo, hi = max(0, -shift), min(len(item), len(words) - shift)
                 equal = item[lo:hi] == words[lo + shift : hi + shift]
-                start, end = longest_overlap(equal, similarity)
+                start, end = longest_overlap(equal, similarity if len(item) >= SPAN else 1)
                 if end - start >= min(min_words, len(item)):
                     found.append((row, lo + start + shift, end - start, int(equal[start:end].sum())))
             rows, at, length, same = (list(x) for x in zip(*found, strict=True)) if found else ([], [], [], [])
@@ -183,8 +185,10 @@ def overlaps(
     A passage is a stretch of at least ``min_words`` words of an item (all of
     a shorter item) of which a share of ``similarity`` stands in the document
     in the same order and distance. Words are runs of letters and digits
-    (any character beyond ASCII counts as a letter), compared without the case of A-Z. Items of fewer than ten words are too short to
-    tell a copy from chance and match nothing, like null and empty texts.
+    (any character beyond ASCII counts as a letter), compared without the case
+    of A-Z. Items of six to nine words are found where they stand whole and
+    unchanged. Still shorter ones can't be told from chance and match nothing,
+    like null and empty texts.
 
     Returns a row for each document and distinct item text with such a
     passage, for the longest one: ``id``, ``item_id`` (the lowest one with
@@ -196,7 +200,7 @@ def overlaps(
     items = benchmark.select("item_id", F.col("text").cast("string")).mapInArrow(
         _item_words, f"item_id {kind}, item_words array<bigint>"
     )
-    items = items.where(F.size("item_words") >= SPAN).groupBy("item_words").agg(F.min("item_id").alias("item_id"))
+    items = items.where(F.size("item_words") >= LEAST_WORDS).groupBy("item_words").agg(F.min("item_id").alias("item_id"))
     items = items.withColumn("item", F.unhex(F.md5(F.array_join(F.col("item_words").cast("array<string>"), " "))))
     items = space.write(items, "items")
     tests = items.select("item", "item_words").mapInArrow(_item_seeds, "item binary, seed bigint, item_at int")

@@ -115,6 +115,15 @@ def test_each_passage_with_a_fifth_of_its_words_replaced_is_found(spark):
     assert {r.id: (r.item_id, r.start, r.length, r.matching) for r in found} == want
 
 
+def test_short_items_are_found_whole_and_unchanged(spark):
+    items = [" ".join(f"item{n}word{k}" for k in range(n)) for n in range(5, 10)]
+    texts = [f"before {x} after" for x in items] + [x.replace("word2", "other") for x in items] + [x.rsplit(" ", 1)[0] for x in items]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id int, text string")
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id int, text string")
+    found = decontamination.overlaps(docs, benchmark).collect()
+    assert {(r.id, r.item_id, r.start, r.length, r.matching) for r in found} == {(k, k, 1, k + 5, k + 5) for k in range(1, 5)}
+
+
 def test_longest_overlap_equals_all_comparisons():
     rnd = np.random.default_rng(8)
     for _ in range(500):
