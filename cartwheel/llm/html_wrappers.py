@@ -33,6 +33,8 @@ OTHER_WORDS = frozenset(
     "notice notices overlay pager pagination popup promo promotion promoted recommended related replies reply respond "
     "search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+#: Headings and paragraphs.
+PROSE = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 #: Pages on which a text must be the same to count as part of the template.
 TEMPLATE_PAGES = 5
 #: Hosts whose wrappers a task holds before it hands them on.
@@ -88,31 +90,54 @@ def align(a: dict, b: dict) -> dict:
     }
 
 
+def _tag(w: dict) -> str:
+    return w["s"].split(" ")[0]
+
+
 def _template(w: dict) -> bool:
-    """Whether the element has the same text, and nothing else, on all of many pages."""
-    return w["n"] >= TEMPLATE_PAGES and w["t"] is not None and not w["r"] and all(map(_template, w["c"]))
+    """Whether the element has the same text, and nothing else, on all of many pages.
 
+    An article never counts as template: pages can be copies of each other.
+    """
+    return _tag(w) != "article" and w["n"] >= TEMPLATE_PAGES and w["t"] is not None and not w["r"] and all(map(_template, w["c"]))
 
-def _mass(w: dict) -> int:
+
+def _mass(w: dict, in_article: bool = False) -> int:
     tag, *words = w["s"].split(" ")
-    return 0 if is_other(tag, set(words)) or _template(w) else w["l"] + sum(map(_mass, w["c"]))
+    in_article = in_article or tag == "article"
+    if is_other(tag, set(words)) or (not in_article and _template(w)):
+        return 0
+    return w["l"] + sum(_mass(x, in_article) for x in w["c"])
+
+
+def _has(w: dict, *tags: str) -> bool:
+    return _tag(w) in tags or any(_has(x, *tags) for x in w["c"])
 
 
 def _has_title(w: dict) -> bool:
-    return not _template(w) and (w["s"].split(" ")[0] == "h1" or any(map(_has_title, w["c"])))
+    return not _template(w) and (_tag(w) == "h1" or any(map(_has_title, w["c"])))
 
 
 def rule(w: dict) -> dict:
-    """Where the main text is: ``path`` (signatures down to its element) and ``fixed`` (template parts of it)."""
+    """Where the main text is: ``path`` (signatures down to its element) and ``fixed`` (template parts of it).
+
+    Copies of one text share their title and paragraphs, so neither these nor
+    parts of an article are template.
+    """
     path: list[str] = []
-    while w["s"].split(" ")[0] != "article" and w["c"]:
+    while _tag(w) != "article" and w["c"]:
         best = max(w["c"], key=_mass)
         others = [x for x in w["c"] if x is not best and _mass(x)]
-        if 2 * _mass(best) <= _mass(w) or best["s"].split(" ")[0] in ("p", "h1") or any(map(_has_title, others)):
+        if 2 * _mass(best) <= _mass(w) or _tag(best) in ("p", "h1") or any(map(_has_title, others)):
+            break
+        # A title that all pages share stands beside the text, unless that has its own.
+        own = ("h1", "h2") if _has(best, "article") else ("h1",)
+        if any(_tag(x) == "h1" for x in w["c"]) and not _has(best, *own):
             break
         path.append(best["s"])
         w = best
-    return {"path": path, "fixed": [x["s"] for x in w["c"] if _mass(w) and _template(x)]}
+    fixed = [x["s"] for x in w["c"] if _tag(w) != "article" and _mass(w) and _template(x) and _tag(x) not in PROSE]
+    return {"path": path, "fixed": fixed}
 
 
 def main_text(html: str, found: dict | None = None) -> str:

@@ -4,6 +4,7 @@ import collections
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.llm import chat, class_lm, html_wrappers, quality_classifier
@@ -41,6 +42,19 @@ def test_wrapper_finds_the_article_of_an_unmarked_template(spark):
     assert html_wrappers.extract(pages.limit(0)).count() == 0
 
 
+def texts_of(spark, bodies):
+    rows = [(k, "http://host.example/", f"<html><head><title>t</title></head>{body}</html>") for k, body in enumerate(bodies)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    return {r.page_id: r.text for r in html_wrappers.extract(pages).select("doc.page_id", "text").collect()}
+
+
+@pytest.mark.parametrize("start, end", [("<article>", "</article>"), ("<div class=post>", "</div>"), ("", ""), ("<article><div>", "</div></article>")])
+def test_copies_of_one_article_keep_what_they_share(spark, start, end):
+    text = "<h1>One title</h1><h2>Same part</h2><div class=entry><p>Same words</p><p>Edit {}</p></div>"
+    got = texts_of(spark, [f"<body><nav>Menu</nav>{start}{text.format(k)}{end}<div class=legal>All rights</div></body>" for k in range(6)])
+    assert got == {k: f"One title\nSame part\nSame words\nEdit {k}" for k in range(6)}
+
+
 def test_classifier_is_right_on_held_out_texts(spark):
     rnd = random.Random(4)
     good = [sentence(rnd, rnd.randint(60, 200)) for _ in range(150)]
