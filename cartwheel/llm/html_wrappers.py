@@ -33,6 +33,8 @@ OTHER_WORDS = frozenset(
     "notice notices overlay pager pagination popup promo promotion promoted recommended related replies reply respond "
     "search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+#: Elements that hold a page's main text whatever their class says.
+WHOLE_TAGS = frozenset(["html", "body", "main", "article"])
 #: Headings and paragraphs.
 PROSE = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 #: Pages on which a text must be the same to count as part of the template.
@@ -43,7 +45,53 @@ SALTS = 32
 
 
 def is_other(tag: str, words: frozenset[str] | set[str]) -> bool:
-    return tag in OTHER_TAGS or not OTHER_WORDS.isdisjoint(words)
+    return tag in OTHER_TAGS or (tag not in WHOLE_TAGS and not OTHER_WORDS.isdisjoint(words))
+
+
+def read(html: str) -> Block:
+    """The page as a tree in which no element around the main text is marked as something else.
+
+    A form or an element of class "has-sidebar" can enclose all of a page. It
+    does if an article inside has more text than all that is left without
+    it, or, where nothing left is a paragraph, if paragraphs inside have.
+    """
+    page = parse(html)
+    articles: list[tuple[int, tuple[Block, ...]]] = []
+    passages: list[tuple[int, tuple[Block, ...]]] = []
+    paragraphs_left = False
+
+    def weigh(block: Block, marked: tuple[Block, ...]) -> int:
+        nonlocal paragraphs_left
+        if is_other(block.tag, block.words):
+            marked = (*marked, block)
+        size = prose = 0
+        for part in block.parts:
+            if isinstance(part, str):
+                size += len(part.strip())
+            else:
+                inner = weigh(part, marked)
+                if not is_other(part.tag, part.words):
+                    size += inner
+                    prose += inner if part.tag == "p" else 0
+        if marked and block.tag in ("article", "main"):
+            articles.append((size, marked))
+        elif marked and prose:
+            passages.append((prose, marked))
+        paragraphs_left = paragraphs_left or (not marked and prose > 0)
+        return size
+
+    left = weigh(page, ())
+    # Of passages the least marked count first: reader comments inside a form have marks of their own.
+    found = [max(articles, key=lambda x: x[0])] if articles else []
+    if passages and not paragraphs_left:
+        found.append(min(passages, key=lambda x: (len(x[1]), -x[0])))
+    for size, marked in found:
+        if size > left:
+            for block in marked:
+                block.tag = "div" if block.tag in OTHER_TAGS else block.tag
+                block.words -= OTHER_WORDS
+            break
+    return page
 
 
 # A wrapper element: s signature, n pages with it, r whether it repeats, o whether it is optional,
@@ -142,7 +190,7 @@ def rule(w: dict) -> dict:
 
 def main_text(html: str, found: dict | None = None) -> str:
     """The main text of a page by a host's :func:`rule`, or by its own if that finds nothing."""
-    page = parse(html)
+    page = read(html)
     for use in (found, None):
         use = use or rule(wrapper(page))
         blocks = [page]
@@ -174,7 +222,7 @@ def _learn(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     known: dict[str, dict] = {}
     for frame in frames:
         for host, html in zip(frame["host"], frame["html"], strict=True):
-            one = wrapper(parse(html))
+            one = wrapper(read(html))
             known[host] = align(known[host], one) if host in known else one
         if len(known) > HOSTS_HELD:
             yield _rows(known)

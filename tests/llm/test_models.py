@@ -55,6 +55,19 @@ def test_copies_of_one_article_keep_what_they_share(spark, start, end):
     assert got == {k: f"One title\nSame part\nSame words\nEdit {k}" for k in range(6)}
 
 
+@pytest.mark.parametrize(
+    "start, end",
+    [("<body class=has-sidebar>", ""), ("<body><main class=search-results>", "</main>"), ("<body><form id=all>", "</form>"),
+     ("<body><form><div class='page no-comments'>", "</div></form>")],
+)
+@pytest.mark.parametrize("tag", ["article class='post no-comments'", "div"])
+def test_marks_around_the_whole_text_remove_nothing(spark, start, end, tag):
+    text = "<h1>Title {0}</h1><p>Text {0} of some length</p>"
+    comments = "<div class=comments><p>A comment that is much longer than the text itself</p></div>"
+    bodies = [f"{start}<nav>Menu</nav><{tag}>{text.format(k)}</{tag.split()[0]}>{comments if k % 2 else ''}{end}" for k in range(3)]
+    assert texts_of(spark, bodies) == {k: f"Title {k}\nText {k} of some length" for k in range(3)}
+
+
 def test_classifier_is_right_on_held_out_texts(spark):
     rnd = random.Random(4)
     good = [sentence(rnd, rnd.randint(60, 200)) for _ in range(150)]
