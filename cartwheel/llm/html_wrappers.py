@@ -178,6 +178,9 @@ def rule(w: dict) -> dict:
         others = [x for x in w["c"] if x is not best and _mass(x)]
         if 2 * _mass(best) <= _mass(w) or _tag(best) in ("p", "h1") or any(map(_has_title, others)):
             break
+        # Only an article is known to be all of the text; elsewhere what stands beside the largest part belongs to it.
+        if not _has(best, "article") and (others or (w["l"] and (w["t"] is None or w["n"] < TEMPLATE_PAGES))):
+            break
         # A title that all pages share stands beside the text, unless that has its own.
         own = ("h1", "h2") if _has(best, "article") else ("h1",)
         if any(_tag(x) == "h1" for x in w["c"]) and not _has(best, *own):

@@ -68,6 +68,18 @@ def test_marks_around_the_whole_text_remove_nothing(spark, start, end, tag):
     assert texts_of(spark, bodies) == {k: f"Title {k}\nText {k} of some length" for k in range(3)}
 
 
+def test_text_beside_the_largest_element_stays(spark):
+    table = "<table><tr><td>A long table with many more words than the paragraphs {0}</td></tr></table>"
+    layouts = {
+        "<h1>Site name</h1><div><h2>Post {0}</h2><div class=entry><p>Long text of the post {0}</p><p>More</p></div></div>": "Post {0}\nLong text of the post {0}\nMore",
+        f"<div><p>Before {{0}}</p>{table}<p>After</p></div>": "Before {0}\nA long table with many more words than the paragraphs {0}\nAfter",
+        "<div>Loose {0}<pre>A long listing that outweighs the rest {0}</pre></div>": "Loose {0}\nA long listing that outweighs the rest {0}",
+    }
+    for layout, wanted in layouts.items():
+        got = texts_of(spark, [f"<body><nav>Menu</nav>{layout.format(k)}</body>" for k in range(6)])
+        assert {k: v.removeprefix("Site name\n") for k, v in got.items()} == {k: wanted.format(k) for k in range(6)}
+
+
 def test_classifier_is_right_on_held_out_texts(spark):
     rnd = random.Random(4)
     good = [sentence(rnd, rnd.randint(60, 200)) for _ in range(150)]
