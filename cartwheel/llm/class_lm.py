@@ -5,10 +5,11 @@ times that of the word within its class. Exchange clustering finds the
 classes: words move to the class that makes the corpus likeliest, given the
 classes around them, until that gains little.
 
-The most frequent words move one by one. The many rare ones move in groups
-with equal endings, so that words never seen in training have a class too; a
-rare word's chance within its group follows from its own count. Counts cover
-the whole corpus; what is held in one place is bounded by the constants below.
+The most frequent words move one by one, and the others in groups with equal
+endings. Each of these others then gets the class that fits its own
+neighbours best, from a table of their counts that grows with the corpus. The
+groups' classes stay for words never seen in training. What is held in one
+place is bounded by the constants below.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from cartwheel.llm.workspace import Workspace
 
 #: Words that are clustered one by one, groups of rarer words, and classes.
 WORDS, GROUPS, CLASSES = 65_536, 4096, 32
-#: Words whose counts every task knows; counts of rarer ones are joined.
+#: Words among which the most frequent are looked for.
 LEXICON = 2**20
 ROUNDS = 8
 #: Strength of the class frequencies in the estimate of class transitions.
@@ -60,7 +61,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The most frequent words, sorted by hash: counts and units (-1 for those without a unit of their own)."""
+    """The most frequent words, sorted by hash, with their counts and units."""
 
     words: np.ndarray
     counts: np.ndarray
@@ -81,12 +82,12 @@ class Lexicon:
         rank = np.empty(len(words), np.int64)
         rank[np.lexsort((words, -n))] = np.arange(len(words))
         order = np.argsort(words)
-        units = np.where(rank < WORDS, rank, -1).astype(np.int32)
-        return cls(words[order], n[order], units[order])
+        order = order[rank[order] < WORDS]
+        return cls(words[order], n[order], rank[order].astype(np.int32))
 
 
 def _encode(lexicon, end_count: int):
-    """Documents as units, with the sums that need only the lexicon, and the words outside it."""
+    """Documents as units, with the sums that need only the lexicon, and the words outside it (``which`` of them each time)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lex: Lexicon = lexicon.value
@@ -96,14 +97,14 @@ def _encode(lexicon, end_count: int):
             at = np.minimum(np.searchsorted(lex.words, words), max(len(lex.words) - 1, 0))
             known = lex.words[at] == words if len(lex.words) else np.zeros(len(words), bool)
             unit = np.where(known, lex.units[at], -1) if len(lex.words) else np.full(len(words), -1)
-            rare = unit < 0
-            units = np.where(rare, WORDS + words % GROUPS, unit).astype(np.int32)
+            units = np.where(unit < 0, WORDS + words % GROUPS, unit).astype(np.int32)
             log = np.where(known, np.log10(lex.counts[at] + 1.0), 0.0) if len(lex.words) else np.zeros(len(words))
-            all_log, rare_log, seen = (_sums(x, ends) for x in (log, log * rare, known))
+            all_log, seen = (_sums(x, ends) for x in (log, known))
             lengths = np.diff(ends)
-            outside, times, cuts = [], [], [0]
+            outside, times, cuts, which = [], [], [0], [np.zeros(0, np.int64)]
             for a, b in zip(ends[:-1], ends[1:], strict=True):
-                rest, n = np.unique(words[a:b][~known[a:b]], return_counts=True)
+                rest, back, n = np.unique(words[a:b][~known[a:b]], return_inverse=True, return_counts=True)
+                which.append(back)
                 outside.append(rest)
                 times.append(n)
                 cuts.append(cuts[-1] + len(rest))
@@ -115,12 +116,14 @@ def _encode(lexicon, end_count: int):
                     pa.array(lengths + 1, pa.int64()),
                     pa.array(seen.astype(np.int64) + (end_count > 0)),
                     pa.array(all_log + np.log10(end_count + 1.0)),
-                    pa.array(rare_log),
                     pa.ListArray.from_arrays(pa.array(ends + np.arange(len(ends)), pa.int32()), pa.array(with_ends)),
                     pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(np.concatenate(outside), pa.int64())),
                     pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(np.concatenate(times), pa.int64())),
+                    pa.ListArray.from_arrays(
+                        pa.array(np.concatenate([[0], np.cumsum(_sums(~known, ends))]), pa.int32()), pa.array(np.concatenate(which), pa.int32())
+                    ),
                 ],
-                names=["id", "training", "n_tokens", "n_known", "log_counts", "rare_log", "units", "outside", "times"],
+                names=["id", "training", "n_tokens", "n_known", "log_counts", "units", "outside", "times", "which"],
             )
 
     return run
@@ -193,13 +196,18 @@ def count_contexts(encoded: DataFrame, classes: np.ndarray) -> np.ndarray:
     return np.concatenate(out, axis=1).reshape(2, UNITS, STATES)
 
 
+def _log_chances(contexts: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Logarithms of how often each class follows each other one, and of the classes' sizes."""
+    joint = np.zeros((STATES, STATES))
+    np.add.at(joint, classes, contexts[1])
+    joint += 0.1
+    return np.log(joint), np.log(joint.sum(axis=1))
+
+
 def exchange(contexts: np.ndarray, classes: np.ndarray, moving: np.ndarray) -> np.ndarray:
     """Move each of the ``moving`` units to the class in which the corpus is likeliest, the others' fixed."""
     before, after = contexts
-    joint = np.zeros((STATES, STATES))
-    np.add.at(joint, classes, after)
-    joint += 0.1
-    log_joint, log_size = np.log(joint), np.log(joint.sum(axis=1))
+    log_joint, log_size = _log_chances(contexts, classes)
     gain = before @ log_joint + after @ log_joint.T - 2 * before.sum(axis=1, keepdims=True) * log_size
     best = np.argmax(gain[:, :CLASSES], axis=1)
     out = classes.copy()
@@ -231,40 +239,107 @@ def cluster(encoded: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return classes, contexts
 
 
-@dataclass(frozen=True)
-class Model:
-    """Log10 chances: of a class after another, and of each unit within its class."""
+def _flat(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all lists, and where each list begins and ends among them."""
+    offsets = column.offsets.to_numpy()
+    return column.values.to_numpy(zero_copy_only=False)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
-    classes: np.ndarray
-    transitions: np.ndarray
-    emissions: np.ndarray
 
-    @classmethod
-    def of(cls, classes: np.ndarray, contexts: np.ndarray, known: np.ndarray) -> Model:
-        """``known`` has the number of distinct rare training words of each group."""
-        size = contexts[1].sum(axis=1) + 0.5
-        joint = np.zeros((STATES, STATES))
-        np.add.at(joint, classes, contexts[1])
-        prior = (joint.sum(axis=0) + 1) / (joint.sum() + STATES)
-        transitions = (joint + PRIOR * prior) / (joint.sum(axis=1, keepdims=True) + PRIOR)
-        emissions = size / np.bincount(classes, size, STATES)[classes]
-        # A rare word that occurred c times has the share c + 1 of its group, an unseen one the share 1.
-        emissions[WORDS:END] /= contexts[1][WORDS:END].sum(axis=1) + known + 1
-        return cls(classes, np.log10(transitions), np.log10(emissions))
-
-
-def _apply(model):
+def _outside_tokens(batch: pa.RecordBatch) -> np.ndarray:
+    """For each token outside the lexicon, the place of its word among the ``outside`` words of the batch."""
+    which, ends = _flat(batch.column("which"))
+    return which + np.repeat(_flat(batch.column("outside"))[1][:-1], np.diff(ends))
+
+
+def _neighbours(classes):
+    """The classes before and behind each token outside the lexicon, as one number."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m: Model = model.value
+        of = classes.value
         for batch in batches:
-            column = batch.column("units")
-            units, ends = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
-            state = m.classes[units]
-            log = m.transitions[np.roll(state, 1), state] + m.emissions[units]
-            names = [n for n in batch.schema.names if n != "units"]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(n) for n in names), pa.array(_sums(log, ends))], names=[*names, "model_log"]
-            )
+            units = _flat(batch.column("units"))[0]
+            state = of[units]
+            near = (np.roll(state, 1) * STATES + np.roll(state, -1))[(units >= WORDS) & (units < END)]
+            words = _flat(batch.column("outside"))[0][_outside_tokens(batch)]
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.int64()), pa.array(near, pa.int32())], names=["word", "near"])
+
+    return run
+
+
+def _best_class(log_joint: np.ndarray, log_size: np.ndarray):
+    """The class of each word (word, near, times) in which its neighbours are likeliest."""
+    gain = log_joint[:, None, :CLASSES] + log_joint.T[None, :, :CLASSES] - 2 * log_size[:CLASSES]
+    gain = gain.reshape(STATES * STATES, CLASSES)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                near, ends = _flat(batch.column("near"))
+                total = np.add.reduceat(gain[near] * _flat(batch.column("times"))[0][:, None], ends[:-1])
+                best = np.argmax(total, axis=1).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([batch.column("word"), pa.array(best)], names=["word", "class"])
+
+    return run
+
+
+def word_classes(encoded: DataFrame, classes: np.ndarray, contexts: np.ndarray) -> DataFrame:
+    """``word`` and ``class`` of each training word outside the lexicon, chosen by the word's own neighbours."""
+    shared = encoded.sparkSession.sparkContext.broadcast(classes)
+    near = encoded.where("training").select("units", "outside", "which").mapInArrow(_neighbours(shared), "word bigint, near int")
+    near = near.groupBy("word", "near").agg(F.count("*").alias("times"))
+    near = near.groupBy("word").agg(F.collect_list(F.struct("near", "times")).alias("x"))
+    near = near.select("word", F.col("x.near").alias("near"), F.col("x.times").alias("times"))
+    return near.mapInArrow(_best_class(*_log_chances(contexts, classes)), "word bigint, class int")
+
+
+def _states(classes):
+    """Documents as classes: those of the lexicon's units, of the ``found`` words outside it, and of unseen words' groups."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of = classes.value
+        for batch in batches:
+            units, ends = _flat(batch.column("units"))
+            state = of[units].astype(np.int8)
+            words, starts = _flat(batch.column("outside"))
+            own = np.full(len(words), -1, np.int8)
+            places, cuts = _flat(batch.column("places"))
+            own[places + np.repeat(starts[:-1], np.diff(cuts))] = _flat(batch.column("found"))[0]
+            own = own[_outside_tokens(batch)]
+            rare = np.flatnonzero((units >= WORDS) & (units < END))
+            state[rare] = np.where(own < 0, state[rare], own)
+            names = [n for n in batch.schema.names if n not in ("units", "outside", "which", "places", "found")]
+            listed = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(state))
+            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), listed], names=[*names, "states"])
+
+    return run
+
+
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(STATES * STATES, np.int64)
+    for batch in batches:
+        state = _flat(batch.column(0))[0].astype(np.int64)
+        counts += np.bincount(np.roll(state, 1) * STATES + state, minlength=STATES * STATES)
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts))), pa.array(counts)], names=["pair", "n"])
+
+
+def transitions(stated: DataFrame, sizes: np.ndarray) -> np.ndarray:
+    """Log10 chances of a class after another, each divided by the size of the second."""
+    joint = np.zeros(STATES * STATES)
+    pairs = stated.where("training").select("states").mapInArrow(_pairs, "pair bigint, n bigint")
+    for pair, n in pairs.groupBy("pair").agg(F.sum("n")).collect():
+        joint[pair] = n
+    joint = joint.reshape(STATES, STATES)
+    prior = (joint.sum(axis=0) + 1) / (joint.sum() + STATES)
+    return np.log10((joint + PRIOR * prior) / (joint.sum(axis=1, keepdims=True) + PRIOR)) - np.log10(sizes)
+
+
+def _apply(chances: np.ndarray):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            state, ends = _flat(batch.column("states"))
+            names = [n for n in batch.schema.names if n != "states"]
+            log = _sums(chances[np.roll(state, 1), state], ends)
+            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(log)], names=[*names, "model_log"])
 
     return run
 
@@ -295,35 +370,49 @@ def scores(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col:
     lexicon = Lexicon.of(counts)
     schema = (
         f"id {rows.schema['id'].dataType.simpleString()}, training boolean, n_tokens bigint, n_known bigint, "
-        "log_counts double, rare_log double, units array<int>, outside array<bigint>, times array<bigint>"
+        "log_counts double, units array<int>, outside array<bigint>, times array<bigint>, which array<int>"
     )
     encoded = rows.mapInArrow(_encode(spark.sparkContext.broadcast(lexicon), n_docs), schema)
     encoded = space.write(encoded.withColumn("row", F.monotonically_increasing_id()), "encoded")
 
     classes, contexts = cluster(encoded)
-    known = -np.bincount(lexicon.words[lexicon.units >= 0] % GROUPS, minlength=GROUPS)
-    for group, n_words in counts.groupBy(F.pmod("word", F.lit(GROUPS))).count().collect():
-        known[group] += n_words
-    model = spark.sparkContext.broadcast(Model.of(classes, contexts, known))
-
-    # Words outside the lexicon are rare by its definition, unless one document repeats them.
-    outside = encoded.select("row", F.explode(F.arrays_zip("outside", "times")).alias("x"))
-    outside = outside.select("row", F.col("x.outside").alias("word"), F.col("x.times").alias("times")).join(counts, "word")
+    rare = space.write(word_classes(encoded, classes, contexts).join(counts, "word"), "classes")
+    # A word that occurred c times has the share c + 1 of its class, all unseen words of a group together 1.
+    sizes = np.bincount(classes[lexicon.units], lexicon.counts + 1.0, STATES) + np.bincount(classes[WORDS:END], minlength=STATES)
+    sizes[CLASSES] = n_docs + 1
+    for k, size in rare.groupBy("class").agg(F.sum(F.col("n") + 1)).collect():
+        sizes[k] += size
+
+    outside = encoded.select("row", F.posexplode(F.arrays_zip("outside", "times")).alias("place", "x"))
+    outside = outside.select("row", "place", F.col("x.outside").alias("word"), F.col("x.times").alias("times")).join(rare, "word")
     outside = outside.groupBy("row").agg(
-        F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_log"), F.sum("times").alias("more_known")
+        F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_log"),
+        F.sum("times").alias("more_known"),
+        F.collect_list(F.struct("place", "class")).alias("found"),
     )
-    applied = encoded.drop("outside", "times").mapInArrow(
-        _apply(model),
-        f"id {rows.schema['id'].dataType.simpleString()}, training boolean, n_tokens bigint, n_known bigint, "
-        "log_counts double, rare_log double, row bigint, model_log double",
-    )
-    more = F.coalesce("more_log", F.lit(0.0))
-    return applied.join(outside, "row", "left").select(
+    none = F.array().cast("array<int>")
+    joined = encoded.join(outside, "row", "left").select(
         "id",
         "training",
         "n_tokens",
         (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+        (F.col("log_counts") + F.coalesce("more_log", F.lit(0.0))).alias("log_counts"),
+        "units",
+        "outside",
+        "which",
+        F.coalesce("found.place", none).alias("places"),
+        F.coalesce("found.class", none).alias("found"),
+    )
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, training boolean, n_tokens bigint, n_known bigint, log_counts double"
+    stated = joined.mapInArrow(_states(spark.sparkContext.broadcast(classes)), f"{schema}, states array<tinyint>")
+    stated = space.write(stated, "states")
+    applied = stated.mapInArrow(_apply(transitions(stated, np.maximum(sizes, 1))), f"{schema}, model_log double")
+    return applied.select(
+        "id",
+        "training",
+        "n_tokens",
+        "n_known",
         F.lit(n).cast("long").alias("train_tokens"),
-        (F.col("log_counts") + more - F.col("n_tokens") * float(np.log10(n + v + 1))).alias("base_score"),
-        (F.col("model_log") + F.col("rare_log") + more).alias("score"),
+        (F.col("log_counts") - F.col("n_tokens") * float(np.log10(n + v + 1))).alias("base_score"),
+        (F.col("model_log") + F.col("log_counts")).alias("score"),
     )

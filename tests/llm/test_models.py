@@ -114,3 +114,19 @@ def test_language_model_beats_word_frequencies(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
     assert all(r.score < 0 for r in got)
     assert class_lm.scores(docs.limit(0), training).count() == 0
+
+
+def test_rare_words_have_classes_of_their_own(spark):
+    # More words than are clustered one by one, all with the same ending; the last ones occur least.
+    first, second = ([f"{a}{k}xyz" for k in range(45_000)] for a in "pq")
+    pairs = [*zip(first, second, strict=True)]
+    pairs = [*pairs, *pairs, *pairs[:30_000]]
+    text = lambda one, two: " ".join([*(f"la {w}" for w in one), *(f"der {w}" for w in two)])
+    texts = [text(*zip(*pairs[k : k + 50], strict=True)) for k in range(0, len(pairs), 50)]
+    rare = pairs[44_900:45_000]
+    texts += [text(*zip(*rare, strict=True)), text(*zip(*(x[::-1] for x in rare), strict=True))]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id int, text string")
+    right, wrong = class_lm.scores(docs, F.col("doc_id") < len(texts) - 2).where("NOT training").orderBy("id").collect()
+    assert right.n_known == wrong.n_known == right.n_tokens
+    assert right.base_score == pytest.approx(wrong.base_score)
+    assert right.score > wrong.score + 100
