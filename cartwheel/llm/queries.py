@@ -18,7 +18,9 @@ from cartwheel.llm import (
     decontamination,
     html_wrappers,
     line_dedup,
+    minhash,
     near_duplicates,
+    phrases,
     quality_classifier,
     quality_rules,
     token_counts,
@@ -135,3 +137,13 @@ def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: its number of shingles and the lowest document that a chain of near copies leads to."""
+    return minhash.near_copies(_table(spark, root, "documents").select("doc_id", "text")).withColumnRenamed("id", "doc_id")
+
+
+def phrase_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Per language: the 2000 phrases that stand together more often than their parts do elsewhere."""
+    return phrases.collocations(_table(spark, root, "documents").select("lang", "text"))

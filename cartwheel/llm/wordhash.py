@@ -52,6 +52,8 @@ class Words:
     ``hashes`` holds a 64-bit hash of each word (as int64), ``tails`` a number
     made of its last three bytes, and ``ends`` (one longer than the column)
     where each text's words begin and end. A null text has no words.
+    ``data`` holds the lower-cased bytes of the column, in which word k is
+    ``data[starts[k] : stops[k]]``.
     """
 
     def __init__(self, texts: pa.Array, separators: Callable[[np.ndarray], np.ndarray] = blanks):
@@ -71,6 +73,7 @@ class Words:
         starts, stops = np.flatnonzero(first), np.flatnonzero(last) + 1
         self.ends = np.searchsorted(starts, bounds)
         data = lowered(data)
+        self.data, self.starts, self.stops = data, starts, stops
         self.hashes = np.zeros(len(starts), np.uint64)
         at = 0
         while at < len(starts):
