@@ -5,9 +5,9 @@ follow it, padded where its piece of text ends. A phrase occurs where a window
 begins with it, so a rollup over the window's columns sums the counts of all
 shorter phrases, and texts are never expanded once per phrase length.
 
-Most windows are unique and of no use. Counts of neighbouring words, taken
-first, show where no phrase can continue; windows are padded from there on, and
-few distinct ones are left to shuffle.
+Most windows are unique and of no use. Counts of words and of neighbouring words,
+taken first, show where no phrase can begin or continue; windows are padded from
+there on, and few distinct ones are left to shuffle.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ UNKNOWN = "und"
 MARKS = b".,;:!?"
 #: Parts in which a language's phrases are ranked before these meet.
 PARTS = 64
-#: Bits of the pair filter per frequent pair, and the most bits it may have (32 MB).
+#: Bits of the filter per frequent word or pair, and the most bits it may have (32 MB).
 BITS_PER_PAIR, MOST_BITS = 32, 2**28
 
 _MIX = np.random.default_rng(11).integers(0, 2**63, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -43,7 +43,8 @@ class Pieces:
     """The words of a batch of texts, with the places where a piece of text goes on.
 
     ``joined[k]`` tells whether words k and k + 1 stand in the same piece, and
-    ``pairs[k]`` is a hash of both and of the text's language.
+    ``pairs[k]`` is a hash of both and of the text's language, ``alone[k]`` one
+    of the first and the language.
     """
 
     def __init__(self, batch: pa.RecordBatch):
@@ -59,6 +60,7 @@ class Pieces:
         last = words.ends[1:][np.diff(words.ends) > 0] - 1
         self.joined[last] = False
         self.coded = self.hashes * _MIX[0] + (codes[self.lang] if len(codes) else np.uint64(0))
+        self.alone = _mixed(self.coded)
         self.pairs = _mixed(self.coded + np.append(self.hashes[1:], np.uint64(0))[: len(self.hashes)] * _MIX[1])
 
 
@@ -71,24 +73,27 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _short_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, size=2**22):
         pieces = Pieces(batch)
-        pairs, counts = np.unique(pieces.pairs[pieces.joined], return_counts=True)
+        pairs, counts = np.unique(np.concatenate([pieces.alone, pieces.pairs[pieces.joined]]), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(counts)], names=["pair", "n"])
 
 
 def _windows(size: int, frequent: np.ndarray):
-    """Distinct windows of ``size`` words with their counts, padded from the first pair outside the filter."""
+    """Distinct windows of ``size`` words with their counts, padded from the first word or pair outside the filter."""
     shift = np.uint64(64 - (64 * len(frequent)).bit_length() + 1)
 
+    def held(hashes: np.ndarray) -> np.ndarray:
+        slots = hashes >> shift
+        return (frequent[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)) == 1
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=2**22):
             pieces = Pieces(batch)
-            slots = pieces.pairs >> shift
-            goes_on = pieces.joined & ((frequent[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)) == 1)
+            goes_on, inside = pieces.joined & held(pieces.pairs), held(pieces.alone)
             n = len(goes_on)
-            keys, inside, columns = pieces.coded.copy(), np.ones(n, bool), [np.ones(n, bool)]
+            keys, columns = np.where(inside, pieces.coded, pieces.coded - pieces.hashes * _MIX[0]), [inside]
             for k in range(1, size):
                 inside = inside & np.append(goes_on[k - 1 :], np.zeros(k - 1, bool))[:n]
                 columns.append(inside)
@@ -115,11 +120,11 @@ def _strings(words: Words) -> pa.Array:
     return both.take(pa.array(np.arange(0, 2 * count + 1, 2))).cast(pa.binary()).cast(pa.string())
 
 
-def _pair_filter(pairs: DataFrame, min_count: int) -> np.ndarray:
-    """A bit for each hash of a frequent pair, as 64-bit integers.
+def _frequent(pairs: DataFrame, min_count: int) -> np.ndarray:
+    """A bit for each hash of a frequent word or pair, as 64-bit integers.
 
-    Its size follows the number of such pairs up to :data:`MOST_BITS`. Past
-    that it lets more rare pairs through, which costs time but changes no count.
+    Its size follows the number of such hashes up to :data:`MOST_BITS`. Past
+    that it lets more rare ones through, which costs time but changes no count.
     """
     frequent = pairs.groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("pair")
     frequent = Workspace(pairs.sparkSession, "phrase-pairs").write(frequent, "frequent")
@@ -141,7 +146,7 @@ def phrase_counts(docs: DataFrame, lang_col: str, text_col: str, longest: int, m
         F.coalesce(docs[f"`{lang_col}`"].cast("string"), F.lit(UNKNOWN)).alias("lang"),
         docs[f"`{text_col}`"].cast("string").alias("text"),
     )
-    frequent = _pair_filter(texts.mapInArrow(_pair_counts, "pair bigint, n bigint"), min_count)
+    frequent = _frequent(texts.mapInArrow(_short_counts, "pair bigint, n bigint"), min_count)
     columns = [f"w{k}" for k in range(longest)]
     schema = f"lang string, {', '.join(f'{c} string' for c in columns)}, n bigint"
     windows = texts.mapInArrow(_windows(longest, frequent), schema)
