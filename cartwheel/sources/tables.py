@@ -1,7 +1,7 @@
 """Snapshot reads of the raw tables.
 
 A table lives at ``<root>/<name>.parquet`` (a file or a folder of files).
-``read_table`` checks the stored schema against the declared one. Spark fixes
+``read_table`` checks the stored schema of every file against the declared one. Spark fixes
 the list of files when a read is made, so every report built from one
 ``TableSet`` sees the same snapshot even if new files land while the job runs.
 """
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartwheel.sources.footers import file_schemas
 from cartwheel.sources.schemas import PLANNING_SCHEMAS, SCHEMAS, check_schema
 
 
@@ -18,11 +19,16 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw table with its declared schema, failing on mismatch."""
+    """Read one raw table with its declared schema, failing if any of its files has another one."""
     declared = (SCHEMAS | PLANNING_SCHEMAS)[name]
     path = table_path(root, name)
     check_schema(name, spark.read.parquet(path).schema, declared)
-    return spark.read.schema(declared).parquet(path)
+    table = spark.read.schema(declared).parquet(path)
+    # The schema found above is that of one file.
+    if len(table.inputFiles()) > 1:
+        for file, schema in file_schemas(spark, table):
+            check_schema(f"{name} ({file})", schema, declared)
+    return table
 
 
 class TableSet:

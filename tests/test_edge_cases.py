@@ -168,3 +168,8 @@ def test_medians_do_not_depend_on_reused_exchanges(spark):
         assert operations.delivery_time_daily(spark, root).collect() == usual
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_product_revenue_is_sorted_by_revenue(spark):
+    got = [r.revenue for r in jobs.product_revenue(spark, sf_dir("sf0.01")).collect()]
+    assert len(set(got)) > 100 and got == sorted(got, reverse=True)

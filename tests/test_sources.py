@@ -1,9 +1,10 @@
 """Inputs are read with their declared schema and mismatches fail."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.sources import SchemaMismatch, TableSet, read_table
+from cartwheel.sources import SchemaMismatch, TableSet, footers, read_table
 from tests.conftest import sf_dir
 
 
@@ -44,3 +45,26 @@ def test_folder_names_may_hold_spaces(spark, scratch_dir):
     src = spark.read.parquet(f"{sf_dir('sf0.001')}/campaign_members.parquet")
     src.write.parquet(f"{scratch_dir}/raw data/campaign_members.parquet")
     assert read_table(spark, f"{scratch_dir}/raw data", "campaign_members").count() == src.count()
+
+
+@pytest.mark.parametrize(
+    "change", [lambda df: df.drop("time"), lambda df: df.withColumn("time", F.col("time").cast("string")), lambda df: df.withColumn("more", F.lit(1))]
+)
+def test_a_later_file_with_another_schema_fails(spark, scratch_dir, change):
+    src = spark.read.parquet(f"{sf_dir('sf0.001')}/user_actions.parquet").coalesce(1)
+    path = f"{scratch_dir}/raw data/user_actions.parquet"
+    src.write.parquet(path)
+    src.write.mode("append").parquet(path)
+    root = f"{scratch_dir}/raw data"
+    assert read_table(spark, root, "user_actions").count() == 2 * src.count()
+    change(src).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, root, "user_actions")
+
+
+def test_files_that_only_spark_can_open_are_read_by_spark(spark, scratch_dir, monkeypatch):
+    spark.range(1).coalesce(1).write.parquet(f"{scratch_dir}/t")
+    spark.range(1).coalesce(1).selectExpr("string(id) as id").write.mode("append").parquet(f"{scratch_dir}/t")
+    monkeypatch.setattr(footers, "_schemas", lambda batches: (b.append_column("schema", pa.nulls(len(b), pa.string())) for b in batches))
+    found = footers.file_schemas(spark, spark.read.schema("id bigint").parquet(f"{scratch_dir}/t"))
+    assert sorted(s["id"].dataType.simpleString() for _, s in found) == ["bigint", "string"]
