@@ -81,6 +81,10 @@ class TableStore:
     def run_path(self, name: str, run: str) -> str:
         return f"{self.root}/{name}/_runs/{run}"
 
+    def folders(self, name: str, run: str) -> list[str]:
+        """Names of the files and partition folders of one run."""
+        return self._fs.names(self.run_path(name, run))
+
     def current_path(self, name: str) -> str | None:
         """The folder that holds the current rows of ``name``, or None."""
         runs = self.committed_runs(name)

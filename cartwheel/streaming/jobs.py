@@ -1,7 +1,7 @@
 """Streaming jobs: ``job(spark, root) -> DataFrame``.
 
 Each run processes the raw files not processed before (Structured Streaming
-with an ``availableNow`` trigger, one file per table per micro-batch) and
+with an ``availableNow`` trigger) and
 returns the current table. Over the whole input the table equals the batch
 job of the same report.
 """
@@ -16,7 +16,13 @@ from cartwheel.operators import audience, finance, lifecycle, sales
 from cartwheel.plans.datasets import Datasets
 from cartwheel.plans.operations import cancellation_rate
 from cartwheel.sources.schemas import CANCEL_ORDER, DELIVER_ORDER
-from cartwheel.streaming.incremental import Batch, IncrementalJob, run, semi
+from cartwheel.streaming import first_seen
+from cartwheel.streaming.incremental import Batch, IncrementalJob, run
+from cartwheel.streaming.sources import ORDERS_PER_BLOCK
+
+
+# One row per date: a month of them is rewritten at once.
+MONTH = "date_format(date, 'yyyy-MM')"
 
 
 def _cancelled_now(b: Batch) -> DataFrame:
@@ -30,22 +36,22 @@ def _order_dates(orders: DataFrame) -> DataFrame:
 def _dates_of_new_and_cancelled_orders(b: Batch) -> DataFrame:
     """Creation dates of this batch's orders and of orders it cancels."""
     new = _order_dates(b.new.shop_orders).select("date")
-    hit = _order_dates(b.after.shop_orders).join(_cancelled_now(b), "order_id", "left_semi").select("date")
+    hit = b.after.days_of(_cancelled_now(b), "shop_orders").select("date")
     return new.unionByName(hit)
 
 
 def _orders_on(b: Batch, keys: DataFrame) -> DataFrame:
     """Orders created on the key dates, read by bronze date partition."""
-    return semi(b.after.dated("shop_orders"), keys, {"_date": "date"}).drop("_date")
+    return b.after.on_dates("shop_orders", keys)
 
 
 # -- daily revenue -----------------------------------------------------------
 
 
 def _revenue_rows(b: Batch, keys: DataFrame) -> DataFrame:
-    valid = sales.distinct_orders(_orders_on(b, keys)).join(
-        b.after.cancellations.select("order_id"), "order_id", "left_anti"
-    )
+    orders = _orders_on(b, keys)
+    cancelled = b.after.cancellations_of(orders).select("order_id")
+    valid = sales.distinct_orders(orders).join(cancelled, "order_id", "left_anti")
     values = sales.order_value(sales.order_items(valid, b.after.products))
     return sales.daily_revenue(values)
 
@@ -56,6 +62,7 @@ DAILY_REVENUE = IncrementalJob(
     keys=("date",),
     affected=_dates_of_new_and_cancelled_orders,
     recompute=_revenue_rows,
+    part=MONTH,
     order_by=("date",),
 )
 
@@ -69,12 +76,18 @@ def stream_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
 # -- cancellation rate -------------------------------------------------------
 
 
+def _rate_rows(b: Batch, keys: DataFrame) -> DataFrame:
+    orders = _orders_on(b, keys)
+    return cancellation_rate(orders, b.after.cancellations_of(orders))
+
+
 CANCELLATION_RATE = IncrementalJob(
     name="stream_cancellation_rate",
     tables=("shop_orders", "user_actions"),
     keys=("date",),
     affected=_dates_of_new_and_cancelled_orders,
-    recompute=lambda b, keys: cancellation_rate(_orders_on(b, keys), b.after.cancellations),
+    recompute=_rate_rows,
+    part=MONTH,
     order_by=("date",),
 )
 
@@ -93,21 +106,22 @@ def _delivery_days(courier_actions: DataFrame) -> DataFrame:
     )
 
 
+def _cancelled_deliveries(b: Batch) -> DataFrame:
+    """Deliveries, of any time, of orders that this batch cancels."""
+    return b.after.days_of(_cancelled_now(b), "courier_actions").where(F.col("action") == DELIVER_ORDER)
+
+
 def _courier_days_hit(b: Batch) -> DataFrame:
     new = _delivery_days(b.new.courier_actions).select("courier_id", "date")
-    hit = (
-        _delivery_days(b.after.courier_actions)
-        .join(_cancelled_now(b), "order_id", "left_semi")
-        .select("courier_id", "date")
-    )
+    hit = _cancelled_deliveries(b).select(F.col("actor_id").alias("courier_id"), "date")
     return new.unionByName(hit)
 
 
 def _earning_rows(b: Batch, keys: DataFrame) -> DataFrame:
-    ca = b.after.dated("courier_actions")
-    scoped = semi(ca, keys, {"courier_id": "courier_id", "_date": "date"}).drop("_date")
+    rows = b.after.on_dates("courier_actions", keys).withColumn("date", F.col("time").cast("date"))
+    scoped = rows.join(keys, ["courier_id", "date"], "left_semi").drop("date")
     return finance.courier_daily_earnings(
-        finance.courier_daily_deliveries(scoped, b.after.cancellations)
+        finance.courier_daily_deliveries(scoped, b.after.cancellations_of(scoped))
     )
 
 
@@ -117,6 +131,7 @@ COURIER_EARNINGS = IncrementalJob(
     keys=("courier_id", "date"),
     affected=_courier_days_hit,
     recompute=_earning_rows,
+    part="date",
     order_by=("courier_id", "date"),
 )
 
@@ -130,41 +145,10 @@ def stream_courier_daily_earnings(spark: SparkSession, root: str) -> DataFrame:
 # -- new users ---------------------------------------------------------------
 
 
-def _first_dates_hit(b: Batch) -> DataFrame:
-    users = b.new.user_actions.select("user_id").distinct()
-    old = audience.first_seen(b.before.user_actions.join(users, "user_id", "left_semi"), "user_id")
-    new = audience.first_seen(b.after.user_actions.join(users, "user_id", "left_semi"), "user_id")
-    return old.select(F.col("first_date").alias("date")).unionByName(
-        new.select(F.col("first_date").alias("date"))
-    )
-
-
-def _new_user_rows(b: Batch, keys: DataFrame) -> DataFrame:
-    ua = b.after.user_actions
-    # Anyone first seen on a key date has a row on that date.
-    candidates = semi(b.after.dated("user_actions"), keys, {"_date": "date"}).select(
-        "user_id"
-    ).distinct()
-    first = audience.first_seen(ua.join(candidates, "user_id", "left_semi"), "user_id")
-    return semi(
-        audience.daily_new_entities(first, "user_id", "new_users"), keys, {"date": "date"}
-    )
-
-
-NEW_USERS = IncrementalJob(
-    name="stream_daily_new_users",
-    tables=("user_actions",),
-    keys=("date",),
-    affected=_first_dates_hit,
-    recompute=_new_user_rows,
-    order_by=("date",),
-)
-
-
 def stream_daily_new_users(spark: SparkSession, root: str) -> DataFrame:
     """New users per day from the action stream; a user's earlier row arriving
     late moves the user to the earlier date."""
-    return run(spark, root, NEW_USERS)
+    return first_seen.daily_new_users(spark, root)
 
 
 # -- daily audience ----------------------------------------------------------
@@ -172,16 +156,12 @@ def stream_daily_new_users(spark: SparkSession, root: str) -> DataFrame:
 
 def _audience_dates_hit(b: Batch) -> DataFrame:
     new = b.new.user_actions.select(F.col("time").cast("date").alias("date"))
-    hit = (
-        b.after.user_actions.join(_cancelled_now(b), "order_id", "left_semi")
-        .select(F.col("time").cast("date").alias("date"))
-    )
-    return new.unionByName(hit)
+    return new.unionByName(b.after.days_of(_cancelled_now(b), "user_actions").select("date"))
 
 
 def _audience_rows(b: Batch, keys: DataFrame) -> DataFrame:
-    scoped = semi(b.after.dated("user_actions"), keys, {"_date": "date"}).drop("_date")
-    return audience.daily_audience(scoped, b.after.cancellations.select("order_id"))
+    scoped = b.after.on_dates("user_actions", keys)
+    return audience.daily_audience(scoped, b.after.cancellations_of(scoped).select("order_id"))
 
 
 AUDIENCE = IncrementalJob(
@@ -190,6 +170,7 @@ AUDIENCE = IncrementalJob(
     keys=("date",),
     affected=_audience_dates_hit,
     recompute=_audience_rows,
+    part=MONTH,
     order_by=("date",),
 )
 
@@ -212,11 +193,10 @@ def _orders_hit(b: Batch) -> DataFrame:
 
 
 def _lifecycle_rows(b: Batch, keys: DataFrame) -> DataFrame:
-    on = {"order_id": "order_id"}
+    logs = ("shop_orders", "user_actions", "courier_actions")
+    days = b.after.days_of(keys, *logs)
     return lifecycle.order_lifecycle(
-        semi(b.after.shop_orders, keys, on),
-        semi(b.after.user_actions, keys, on),
-        semi(b.after.courier_actions, keys, on),
+        *[b.after.on_dates(log, days.where(F.col("src") == log)).join(keys, "order_id", "left_semi") for log in logs]
     )
 
 
@@ -226,6 +206,7 @@ ORDER_STATE = IncrementalJob(
     keys=("order_id",),
     affected=_orders_hit,
     recompute=_lifecycle_rows,
+    part=f"floor(order_id / {ORDERS_PER_BLOCK})",
     order_by=("order_id",),
 )
 
@@ -241,24 +222,22 @@ def order_lifecycle_stream(spark: SparkSession, root: str) -> DataFrame:
 
 def _profit_dates_hit(b: Batch) -> DataFrame:
     deliveries = _delivery_days(b.new.courier_actions).select("date")
-    cancelled_deliveries = (
-        _delivery_days(b.after.courier_actions).join(_cancelled_now(b), "order_id", "left_semi").select("date")
-    )
-    return _dates_of_new_and_cancelled_orders(b).unionByName(deliveries).unionByName(cancelled_deliveries)
+    return _dates_of_new_and_cancelled_orders(b).unionByName(deliveries).unionByName(_cancelled_deliveries(b).select("date"))
 
 
 def _profit_components(b: Batch, keys: DataFrame) -> DataFrame:
     """Per affected date: revenue, tax, valid orders created and courier pay."""
-    cancels = b.after.cancellations
-    valid = sales.distinct_orders(_orders_on(b, keys)).join(
-        cancels.select("order_id"), "order_id", "left_anti"
+    created = _orders_on(b, keys)
+    valid = sales.distinct_orders(created).join(
+        b.after.cancellations_of(created).select("order_id"), "order_id", "left_anti"
     )
     items = sales.order_items(valid, sales.catalog(b.after.products, b.after.reduced_vat_names))
     revenue = items.groupBy("date").agg(
         money(F.sum("price")).alias("revenue"), money(F.sum("unit_tax")).alias("tax")
     )
     orders = sales.daily_order_count(valid)
-    scoped = semi(b.after.dated("courier_actions"), keys, {"_date": "date"}).drop("_date")
+    scoped = b.after.on_dates("courier_actions", keys)
+    cancels = b.after.cancellations_of(scoped)
     pay = finance.daily_courier_pay(
         finance.courier_daily_earnings(finance.courier_daily_deliveries(scoped, cancels))
     ).select("date", "courier_pay")
@@ -286,6 +265,7 @@ GROSS_PROFIT = IncrementalJob(
     keys=("date",),
     affected=_profit_dates_hit,
     recompute=_profit_components,
+    part=MONTH,
     order_by=("date",),
     finish=_profit_report,
 )

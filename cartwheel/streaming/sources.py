@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwheel.sources.schemas import SCHEMAS
+from cartwheel.sources.schemas import CANCEL_ORDER, SCHEMAS
 from cartwheel.sources.sinks import is_directory, output_root
 from cartwheel.sources.tables import TableSet, table_path
 
 STATE_DIR_CONF = "spark.cartwheel.state.dir"
+BATCH_BYTES_CONF = "spark.cartwheel.stream.batch.bytes"
 
 # Common row shape of the streamed tables, so one query can read them all.
 ENVELOPE = T.StructType(
@@ -41,17 +42,18 @@ def state_root(spark: SparkSession, job: str, root: str) -> str:
     return f"{base}/{job}/{tag}"
 
 
-def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Stream the files of raw table ``name`` in arrival order."""
+def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Stream the files of raw table ``name`` in arrival order.
+
+    A micro-batch takes files up to a size of ``spark.cartwheel.stream.batch.bytes`` (default 8g), at least one.
+    """
     path = table_path(root, name)
     if not is_directory(spark, path):
         # A single file: a glob that matches exactly that file.
         path = f"{path[:-1]}[{path[-1]}]"
     # Files count however old they are: restored or copied ones keep their timestamps.
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_CONF, "8g")).parquet(path)
 
 
 def to_envelope(df: DataFrame, name: str) -> DataFrame:
@@ -81,15 +83,34 @@ def from_envelope(df: DataFrame, name: str) -> DataFrame:
     return rows.select(F.col("actor_id").alias(_ACTOR[name]), "order_id", "action", "time")
 
 
-def stream_tables(spark: SparkSession, root: str, names, max_files_per_trigger: int | None = 1) -> DataFrame:
+def stream_tables(spark: SparkSession, root: str, names) -> DataFrame:
     """One stream of envelope rows from several raw tables."""
     out = None
     for n in names:
-        s = to_envelope(stream_table(spark, root, n, max_files_per_trigger), n)
+        s = to_envelope(stream_table(spark, root, n), n)
         out = s if out is None else out.unionByName(s)
     return out
 
 
+# Orders whose ids share a block are stored together. Ids rise over time, so the
+# orders that a batch names, new ones and late cancellations, fall into few blocks.
+ORDERS_PER_BLOCK = 1_000_000
+
+
+def order_block() -> Column:
+    return F.floor(F.col("order_id") / ORDERS_PER_BLOCK).alias("_block")
+
+
+def values(df: DataFrame, column: Column | str) -> list:
+    """The distinct values of a partition column (dates or blocks of orders, so few) in ``df``."""
+    return [r[0] for r in df.select(column).distinct().collect() if r[0] is not None]
+
+
+def order_days(batch: DataFrame) -> DataFrame:
+    """Which log names which order on which date, from envelope rows, with the order's block."""
+    return batch.select("src", "order_id", "actor_id", "action", F.col("time").cast("date").alias("date"), order_block()).distinct()
+
+
 def event_date(df: DataFrame, name: str) -> DataFrame:
     """Add the ``_date`` partition column of bronze tables."""
     c = "creation_time" if name == "shop_orders" else "time"
@@ -121,13 +142,25 @@ class FrameSet:
             return self.dated(name).drop("_date")
         return self._static.table(name)
 
-    @property
-    def cancellations(self) -> DataFrame:
-        """``cancel_order`` rows of the action log (a separate bronze table
-        when streaming, so lookups never scan the whole log)."""
-        if "cancellations" in self._frames:
-            return self._frames["cancellations"].drop("_date")
-        return self.user_actions.where(F.col("action") == "cancel_order")
+    def on_dates(self, name: str, dates: DataFrame) -> DataFrame:
+        """Rows of a log on the dates of column ``date``, read from those dates' partitions alone."""
+        rows = self.dated(name)
+        return rows.where(F.col("_date").isin(values(dates, "date"))).drop("_date")
+
+    def cancellations_of(self, orders: DataFrame) -> DataFrame:
+        """``cancel_order`` rows of the blocks that ``orders`` fall into."""
+        rows = self._frames.get("cancellations")
+        if rows is None:
+            return self.user_actions.where(F.col("action") == CANCEL_ORDER)
+        return rows.where(F.col("_block").isin(values(orders, order_block()))).drop("_block")
+
+    def days_of(self, orders: DataFrame, *logs: str) -> DataFrame:
+        """Where the logs name the given orders: src, order_id, actor_id, action and date."""
+        rows = self._frames.get("order_days")
+        if rows is None:
+            return order_days(self._spark.createDataFrame([], ENVELOPE)).drop("_block")
+        rows = rows.where(F.col("src").isin(*logs) & F.col("_block").isin(values(orders, order_block())))
+        return rows.drop("_block").join(orders.select("order_id").distinct(), "order_id", "left_semi")
 
     shop_orders = property(lambda self: self.table("shop_orders"))
     user_actions = property(lambda self: self.table("user_actions"))

@@ -19,6 +19,8 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
         .config("spark.cartwheel.output.dir", f"{scratch}/tables")
+        # Each input file makes a micro-batch of its own.
+        .config("spark.cartwheel.stream.batch.bytes", "1")
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
         .getOrCreate()
     )

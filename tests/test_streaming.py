@@ -73,10 +73,10 @@ def test_stream_with_restart_equals_batch(spark, stream_job, batch_job):
     assert rows(stream_job(spark, root)) == final
 
 
-def test_compaction_keeps_results(spark, monkeypatch):
+def test_joined_runs_keep_results(spark, monkeypatch):
     from cartwheel.streaming import incremental
 
-    monkeypatch.setattr(incremental, "COMPACT_EVERY", 1)
+    monkeypatch.setattr(incremental, "RUNS_JOINED", 2)
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     src = sf_dir("sf0.001")
     _split(src, root, 2)
