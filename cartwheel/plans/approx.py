@@ -3,11 +3,12 @@ Each job is ``job(spark, root) -> DataFrame``."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.operators import customers
 from cartwheel.plans.datasets import Datasets
+from cartwheel.sources.sinks import TableStore
 from cartwheel.sources.tables import TableSet
 
 # Relative standard deviation of the HyperLogLog++ sketches (1%), well inside
@@ -15,6 +16,8 @@ from cartwheel.sources.tables import TableSet
 DISTINCT_RSD = 0.01
 # percentile_approx accuracy: rank error at most 1/10000 of the group.
 QUANTILE_ACCURACY = 10_000
+# Stored sketches have 2^14 registers (16 KB): an error of 0.8%, also after merging.
+SKETCH_SIZE = 14
 
 
 def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
@@ -72,3 +75,36 @@ def approx_product_buyers(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.approx_count_distinct("user_id", DISTINCT_RSD).cast("double").alias("buyers"))
         .orderBy("product_name")
     )
+
+
+def store_daily_sketches(spark: SparkSession, root: str) -> DataFrame:
+    """Write one sketch of the active users of each date as table ``daily_audience_sketches``: date, users."""
+    users = TableSet(spark, root).user_actions.select("user_id", F.col("time").cast("date").alias("date"))
+    daily = users.groupBy("date").agg(F.hll_sketch_agg("user_id", SKETCH_SIZE).alias("users"))
+    return TableStore(spark).write("daily_audience_sketches", daily.coalesce(1))
+
+
+def audience_between(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct active users for each pair of dates: date_from, date_to, active_users.
+
+    ``sketches`` has one row per date. A span's users are not the sum of its
+    days', as many come back; merging the days' sketches counts each one once.
+    For each first date the sketches are merged day by day up to the last one.
+    """
+    dates = F.lit([r.date for r in sketches.select("date").orderBy("date").collect()] or None).cast("array<date>")
+    starts = sketches.select("date", "users", F.explode(F.filter(dates, lambda d: d <= F.col("date"))).alias("date_from"))
+    so_far = Window.partitionBy("date_from").orderBy("date")
+    return starts.select(
+        "date_from",
+        F.col("date").alias("date_to"),
+        F.hll_sketch_estimate(F.hll_union_agg("users").over(so_far)).cast("double").alias("active_users"),
+    )
+
+
+def audience_date_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct active users over any span of dates, from stored daily sketches alone.
+
+    The action log is read once, to write the sketches; a dashboard can answer
+    later questions with :func:`audience_between` on the stored table.
+    """
+    return audience_between(store_daily_sketches(spark, root)).orderBy("date_from", "date_to")

@@ -10,10 +10,11 @@ from __future__ import annotations
 import math
 from decimal import Decimal
 
-from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.operators.audience import valid_creations
 from cartwheel.operators.joins import broadcast_if_small
 from cartwheel.operators.materialize import cut_lineage
 from cartwheel.plans.datasets import Datasets
@@ -95,3 +96,46 @@ def frequent_itemsets(spark: SparkSession, root: str, min_support: float = 0.01)
         F.col("freq").cast("long").alias("orders"),
         (F.col("freq") / F.lit(n)).alias("support"),
     ).orderBy("size", "items")
+
+
+def purchase_sequences(spark: SparkSession, root: str, min_support: float = 0.05) -> DataFrame:
+    """Names that a share of at least ``min_support`` of all buyers order one after another.
+
+    Each name of a sequence is bought in a later order than the one before,
+    with other orders and names in between or not. Returns names, length,
+    buyers, support and confidence: how many of the buyers who went all but the
+    last step took that step too. Orders that a user places at the same instant
+    count as one basket. Mined with Spark's parallel PrefixSpan.
+    """
+    d = Datasets(TableSet(spark, root))
+    created = valid_creations(d.tables.user_actions).select("user_id", "order_id", "time").distinct()
+    bought = d.items.select("order_id", "name").distinct().join(created, "order_id").select("user_id", "time", "name").distinct()
+    bought = cut_lineage(bought)
+    n = bought.select("user_id").distinct().count()
+    least = max(1, math.ceil(Decimal(str(min_support)) * n))
+    popular = bought.groupBy("name").agg(F.count_distinct("user_id").alias("buyers")).where(F.col("buyers") >= least)
+    steps = bought.join(broadcast_if_small(popular.select("name")), "name").groupBy("user_id", "time").agg(F.collect_list("name").alias("names"))
+    orders = steps.groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("time", "names"))).alias("steps"))
+    orders = cut_lineage(orders.select(F.col("steps.names").alias("sequence")))
+    users = orders.count()
+    if users == 0:
+        return spark.createDataFrame([], "names array<string>, length int, buyers bigint, support double, confidence double")
+    # A support just below the exact count, so that rounding can't move the limit.
+    miner = PrefixSpan(minSupport=(least - 0.5) / users, maxPatternLength=2**31 - 1)
+    found = miner.findFrequentSequentialPatterns(orders)
+    # Patterns with several names in one step say what is bought together, not in turn.
+    found = found.where(F.forall("sequence", lambda step: F.size(step) == 1))
+    found = cut_lineage(found.select(F.flatten("sequence").alias("names"), F.col("freq").alias("buyers")))
+    before = found.select(F.col("names").alias("first"), F.col("buyers").alias("went_before"))
+    found = found.withColumn("first", F.slice("names", 1, F.size("names") - 1))
+    return (
+        found.join(before, "first", "left")
+        .select(
+            "names",
+            F.size("names").alias("length"),
+            "buyers",
+            (F.col("buyers") / F.lit(n)).alias("support"),
+            (F.col("buyers") / F.col("went_before")).alias("confidence"),
+        )
+        .orderBy("length", "names")
+    )

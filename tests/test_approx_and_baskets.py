@@ -139,3 +139,15 @@ def test_pair_support_matches_brute_force(spark, basket_root):
     exact = {k: n for k, n in brute_force(3).items() if len(k) == 2}
     singles = brute_force(1)
     assert got == {k: (n, n / singles[(k[0],)]) for k, n in exact.items()}
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_audience_of_every_span_within_five_percent(spark, data):
+    exact = duck_rows(
+        sf_dir(data),
+        """WITH a AS (SELECT DISTINCT user_id, CAST(time AS DATE) d FROM user_actions WHERE time IS NOT NULL), d AS (SELECT DISTINCT d FROM a)
+           SELECT f.d, t.d, count(DISTINCT user_id) FROM d f JOIN d t ON f.d <= t.d JOIN a ON a.d BETWEEN f.d AND t.d GROUP BY 1, 2""",
+    )
+    got = {(r.date_from, r.date_to): r.active_users for r in approx.audience_date_ranges(spark, sf_dir(data)).collect()}
+    assert got.keys() == {(a, b) for a, b, _ in exact}
+    assert all(abs(got[a, b] - n) <= 0.05 * n for a, b, n in exact)
