@@ -21,20 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from cartwheel.llm.html_pages import Block, clean, parse
+from cartwheel.llm.html_pages import MARK, OTHER_TAGS, Block, clean, is_other, parse
 from cartwheel.llm.workspace import Workspace
 
-#: Elements that never belong to the main text.
-OTHER_TAGS = frozenset("head nav footer aside form button select noscript template dialog menu".split())
-#: Words in an element's class, id or role that mark it as something else than main text.
-OTHER_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments commentlist consent "
-    "contentinfo complementary cookie cookies dialog disqus footer gdpr login menu modal nav navbar navigation newsletter "
-    "notice notices overlay pager pagination popup promo promotion promoted recommended related replies reply respond "
-    "search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split()
-)
-#: Elements that hold a page's main text whatever their class says.
-WHOLE_TAGS = frozenset(["html", "body", "main", "article"])
 #: Headings and paragraphs.
 PROSE = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 #: Pages on which a text must be the same to count as part of the template.
@@ -44,10 +33,6 @@ HOSTS_HELD = 1000
 SALTS = 32
 
 
-def is_other(tag: str, words: frozenset[str] | set[str]) -> bool:
-    return tag in OTHER_TAGS or (tag not in WHOLE_TAGS and not OTHER_WORDS.isdisjoint(words))
-
-
 def read(html: str) -> Block:
     """The page as a tree in which no element around the main text is marked as something else.
 
@@ -89,18 +74,19 @@ def read(html: str) -> Block:
         if size > left:
             for block in marked:
                 block.tag = "div" if block.tag in OTHER_TAGS else block.tag
-                block.words -= OTHER_WORDS
+                block.words -= {MARK}
             break
     return page
 
 
 # A wrapper element: s signature, n pages with it, r whether it repeats, o whether it is optional,
-# t its constant text (None for a slot), l characters of text seen in it, c its elements in order.
+# t its constant text (None for a slot), l characters of text seen in it, c its elements in order,
+# i whether it stands between elements of one repeated group.
 
 
 def wrapper(block: Block) -> dict:
     """The wrapper of a single page; elements with one signature are taken as a repeated group."""
-    out: dict = {"s": block.signature, "n": 1, "r": False, "o": False, "t": block.own_text(), "c": []}
+    out: dict = {"s": block.signature, "n": 1, "r": False, "o": False, "t": block.own_text(), "c": [], "i": False}
     out["l"] = len(out["t"])
     places: dict[str, int] = {}
     for part in block.parts:
@@ -110,6 +96,8 @@ def wrapper(block: Block) -> dict:
             if at == len(out["c"]):
                 out["c"].append(one)
             else:
+                for between in out["c"][at + 1 :]:
+                    between["i"] = True
                 out["c"][at] = align(out["c"][at], one) | {"n": 1, "r": True}
     return out
 
@@ -134,6 +122,7 @@ def align(a: dict, b: dict) -> dict:
         "o": a["o"] or b["o"],
         "t": a["t"] if a["t"] == b["t"] else None,
         "l": a["l"] + b["l"],
+        "i": a["i"] or b["i"],
         "c": inner,
     }
 
@@ -170,7 +159,8 @@ def rule(w: dict) -> dict:
     """Where the main text is: ``path`` (signatures down to its element) and ``fixed`` (template parts of it).
 
     Copies of one text share their title and paragraphs, so neither these nor
-    parts of an article are template.
+    parts of an article are template. Nor is what stands inside the text that
+    differs from page to page, only what comes before or after it.
     """
     path: list[str] = []
     while _tag(w) != "article" and w["c"]:
@@ -187,7 +177,9 @@ def rule(w: dict) -> dict:
             break
         path.append(best["s"])
         w = best
-    fixed = [x["s"] for x in w["c"] if _tag(w) != "article" and _mass(w) and _template(x) and _tag(x) not in PROSE]
+    differing = [k for k, x in enumerate(w["c"]) if _mass(x)]
+    around = [x for k, x in enumerate(w["c"]) if differing and not differing[0] < k < differing[-1] and not x["i"]]
+    fixed = [x["s"] for x in around if _tag(w) != "article" and _template(x) and _tag(x) not in PROSE]
     return {"path": path, "fixed": fixed}
 
 

@@ -3,6 +3,7 @@
 import collections
 import math
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -130,3 +131,38 @@ def test_rare_words_have_classes_of_their_own(spark):
     assert right.n_known == wrong.n_known == right.n_tokens
     assert right.base_score == pytest.approx(wrong.base_score)
     assert right.score > wrong.score + 100
+
+
+def test_names_are_read_as_a_whole(spark):
+    """Sections of the text whose names merely contain a word for something else, and real ones of these."""
+    text = (
+        "<h1>T{0}</h1><p>Text {0}</p><section id='related-work'><h2>Related work</h2><p>Others {0}</p></section>"
+        "<div class='share-price'>Price {0}</div><p data-x=don't data-id='ad'>Text isn't lost</p>"
+        "<div class='related-posts'>Read next</div><div id=cookie_banner>Cookies?</div><div class='adSlot-3'>Buy</div>"
+    )
+    wanted = "T{0}\nText {0}\nRelated work\nOthers {0}\nPrice {0}\nText isn't lost"
+    for tag in ("article", "div"):
+        got = texts_of(spark, [f"<body><{tag}>{text.format(k)}</{tag}></body>" for k in range(6)])
+        assert got == {k: wanted.format(k) for k in range(6)}
+
+
+@pytest.mark.parametrize("copies", [1, 4, 5, 9])
+def test_a_list_inside_the_text_stays_however_many_pages_share_it(spark, copies):
+    body = "<body><div class=post><h1>T{0}</h1><p>Before {0}</p><ul><li>same</li><li>list</li></ul><p>After {0}</p></div></body>"
+    assert texts_of(spark, [body.format(k) for k in range(copies)]) == {k: f"T{k}\nBefore {k}\nsame\nlist\nAfter {k}" for k in range(copies)}
+
+
+def test_odd_pages_take_no_time_and_lose_no_text():
+    deep = "<div>" * 100_000 + "deep<nav>menu<div>more menu</div></nav>text" + "</div>" * 50_000 + "outer"
+    assert html_wrappers.main_text(f"<p>Start</p>{deep}") == "Start\ndeep\ntext\nouter"
+    odd = {
+        "<p a=\"x' b='>one</p>": 20_000,
+        "<a <b ": 200_000,
+        "<a =\">\"": 150_000,
+        "<td>x</td></ul>": 60_000,
+        "<!-- <p> ": 100_000,
+    }
+    for part, times in odd.items():
+        started = time.process_time()
+        html_wrappers.main_text("<p>Start</p>" + "<div>" * 1000 + part * times)
+        assert time.process_time() - started < 20, part
