@@ -292,28 +292,46 @@ def word_classes(encoded: DataFrame, classes: np.ndarray, contexts: np.ndarray)
     return near.mapInArrow(_best_class(*_log_chances(contexts, classes)), "word bigint, class int")
 
 
-def _states(classes):
-    """Documents as classes: those of the lexicon's units, of the ``found`` words outside it, and of unseen words' groups."""
+def _known_states(classes):
+    """Documents as classes, one byte per token. Tokens outside the lexicon hold -1 minus the class of their group.
+
+    This is what has to move to meet the classes of words outside the lexicon;
+    the words themselves stay behind, and ``n_outside`` counts them.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = classes.value
         for batch in batches:
             units, ends = _flat(batch.column("units"))
             state = of[units].astype(np.int8)
-            words, starts = _flat(batch.column("outside"))
-            own = np.full(len(words), -1, np.int8)
-            places, cuts = _flat(batch.column("places"))
-            own[places + np.repeat(starts[:-1], np.diff(cuts))] = _flat(batch.column("found"))[0]
-            own = own[_outside_tokens(batch)]
-            rare = np.flatnonzero((units >= WORDS) & (units < END))
-            state[rare] = np.where(own < 0, state[rare], own)
-            names = [n for n in batch.schema.names if n not in ("units", "outside", "which", "places", "found")]
+            state = np.where((units >= WORDS) & (units < END), -1 - state, state).astype(np.int8)
+            names = [n for n in batch.schema.names if n not in ("units", "outside", "times")]
             listed = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(state))
-            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), listed], names=[*names, "states"])
+            count = pa.array(np.diff(_flat(batch.column("outside"))[1]), pa.int32())
+            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), count, listed], names=[*names, "n_outside", "states"])
 
     return run
 
 
+def _states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put the classes ``found`` for words outside the lexicon in their places, and those of groups in the others."""
+    for batch in batches:
+        state, ends = _flat(batch.column("states"))
+        count = batch.column("n_outside").to_numpy()
+        starts = np.cumsum(count) - count
+        own = np.full(count.sum(), -1, np.int8)
+        places, cuts = _flat(batch.column("places"))
+        own[places + np.repeat(starts, np.diff(cuts))] = _flat(batch.column("found"))[0]
+        which, of_row = _flat(batch.column("which"))
+        own = own[which + np.repeat(starts, np.diff(of_row))]
+        rare = np.flatnonzero(state < 0)
+        state = state.copy()
+        state[rare] = np.where(own < 0, -1 - state[rare], own)
+        names = [n for n in batch.schema.names if n not in ("states", "n_outside", "which", "places", "found")]
+        listed = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(state))
+        yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), listed], names=[*names, "states"])
+
+
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(STATES * STATES, np.int64)
     for batch in batches:
@@ -391,21 +409,25 @@ def scores(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col:
         F.collect_list(F.struct("place", "class")).alias("found"),
     )
     none = F.array().cast("array<int>")
-    joined = encoded.join(outside, "row", "left").select(
+    moved = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in encoded.schema if f.name not in ("units", "outside", "times"))
+    known = encoded.mapInArrow(_known_states(spark.sparkContext.broadcast(classes)), f"{moved}, n_outside int, states array<tinyint>")
+    joined = known.join(outside, "row", "left").select(
         "id",
         "training",
         "n_tokens",
         (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         (F.col("log_counts") + F.coalesce("more_log", F.lit(0.0))).alias("log_counts"),
-        "units",
-        "outside",
+        "states",
+        "n_outside",
         "which",
         F.coalesce("found.place", none).alias("places"),
         F.coalesce("found.class", none).alias("found"),
     )
     schema = f"id {rows.schema['id'].dataType.simpleString()}, training boolean, n_tokens bigint, n_known bigint, log_counts double"
-    stated = joined.mapInArrow(_states(spark.sparkContext.broadcast(classes)), f"{schema}, states array<tinyint>")
+    stated = joined.mapInArrow(_states, f"{schema}, states array<tinyint>")
     stated = space.write(stated, "states")
+    for name in ("counts", "encoded", "classes"):
+        space.drop(name)
     applied = stated.mapInArrow(_apply(transitions(stated, np.maximum(sizes, 1))), f"{schema}, model_log double")
     return applied.select(
         "id",
