@@ -14,6 +14,7 @@ from cartwheel.sources.tables import TableSet, table_path
 
 STATE_DIR_CONF = "spark.cartwheel.state.dir"
 BATCH_BYTES_CONF = "spark.cartwheel.stream.batch.bytes"
+BATCH_BYTES = 8 * 2**30
 
 # Common row shape of the streamed tables, so one query can read them all.
 ENVELOPE = T.StructType(
@@ -45,7 +46,7 @@ def state_root(spark: SparkSession, job: str, root: str) -> str:
 def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Stream the files of raw table ``name`` in arrival order.
 
-    A micro-batch takes files up to a size of ``spark.cartwheel.stream.batch.bytes`` (default 8g), at least one.
+    A micro-batch takes files up to a size of ``spark.cartwheel.stream.batch.bytes`` (default 8 GB), at least one.
     """
     path = table_path(root, name)
     if not is_directory(spark, path):
@@ -53,7 +54,7 @@ def stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
         path = f"{path[:-1]}[{path[-1]}]"
     # Files count however old they are: restored or copied ones keep their timestamps.
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
-    return reader.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_CONF, "8g")).parquet(path)
+    return reader.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_CONF, str(BATCH_BYTES))).parquet(path)
 
 
 def to_envelope(df: DataFrame, name: str) -> DataFrame:

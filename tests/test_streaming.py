@@ -138,3 +138,14 @@ def test_repeat_and_late_cancel_in_later_file(spark):
     assert rows(streaming.order_lifecycle_stream(spark, root)) == rows(
         operations.order_lifecycle(spark, root)
     )
+
+
+def test_default_settings_take_many_files_at_once(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _split(sf_dir("sf0.001"), root, CHUNKS)
+    small = spark.conf.get("spark.cartwheel.stream.batch.bytes")
+    spark.conf.unset("spark.cartwheel.stream.batch.bytes")
+    try:
+        assert rows(streaming.stream_cancellation_rate(spark, root)) == rows(operations.cancellation_rate_daily(spark, root))
+    finally:
+        spark.conf.set("spark.cartwheel.stream.batch.bytes", small)
