@@ -5,6 +5,10 @@ link sets that may be similar, and the linked sets are compared in blocks:
 sketches a few hashes at a time, dropping a pair as soon as its chance of
 reaching the threshold is negligible, and the surviving pairs exactly. Pairs
 are counted and chained inside a block's task; they are never emitted.
+
+Bands also join loosely similar texts by chance, such as pages of one template.
+Where that makes a large group, sketches alone are compared first, within each
+band's buckets, and only texts that they still join are compared with each other.
 """
 
 from __future__ import annotations
@@ -30,6 +34,8 @@ HASHES = BANDS * ROWS
 STEP = 25
 #: Documents in a block; two blocks are compared in one task.
 BLOCK = 512
+#: Sketches of a bucket that one task takes; a larger bucket is dealt over several.
+BUCKET = 4096
 
 _random = np.random.default_rng(20240607)
 _FACTORS = _random.integers(0, 2**32, HASHES, dtype=np.uint32) | np.uint32(1)
@@ -106,6 +112,32 @@ def similar_pairs(
     return i[exact], j[exact]
 
 
+def sketch_tree(sketches: np.ndarray, least: dict[int, int]) -> np.ndarray:
+    """For each sketch, one that it was reached from by a pair that stays, or itself.
+
+    Following these leads all sketches that such pairs join to the same one. A
+    reached sketch is never compared again as a target, so a group of near
+    copies takes about as many comparisons as it has members.
+    """
+    source = np.arange(len(sketches))
+    rest = source.copy()
+    while len(rest):
+        reached, rest = [rest[0]], rest[1:]
+        while reached and len(rest):
+            at = reached.pop()
+            places = np.arange(len(rest))
+            matches = np.zeros(len(rest), np.int32)
+            for seen, fewest in least.items():
+                part = slice(seen - STEP, seen)
+                matches += (sketches[rest[places], part] == sketches[at, part]).sum(axis=1, dtype=np.int32)
+                stay = matches >= fewest
+                places, matches = places[stay], matches[stay]
+            source[rest[places]] = at
+            reached.extend(rest[places])
+            rest = np.delete(rest, places)
+    return source
+
+
 def _common(sets: list[np.ndarray], used: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
     """The number of shingles that the sets of each pair share, all counted exactly."""
     owner = np.repeat(np.arange(len(used)), [len(sets[k]) for k in used])
@@ -142,6 +174,38 @@ def _fingerprints(size: int):
     return run
 
 
+def _short_sketches(size: int):
+    """Per text: the lowest byte of each MinHash value.
+
+    Equal values have equal bytes, so these keep every pair that whole sketches keep.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            short = [sketch(shingles(w, size)).astype(np.uint8).tobytes() for w in Words(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(short, pa.binary())], names=["node", "sketch"])
+
+    return run
+
+
+def _join_buckets(threshold: float, tolerance: float):
+    """Edges that join what the sketches of each bucket join."""
+    least = least_matches(threshold, tolerance)
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("band", ignore_index=True)
+        node, band = rows["node"].to_numpy(), rows["band"].to_numpy()
+        sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(-1, HASHES)
+        source = np.arange(len(rows))
+        edges = [0, *(np.flatnonzero(np.diff(band)) + 1), len(band)]
+        for a, b in zip(edges[:-1], edges[1:], strict=True):
+            source[a:b] = a + sketch_tree(sketches[a:b], least)
+        moved = source != np.arange(len(rows))
+        return pd.DataFrame({"a": node[moved], "b": node[source[moved]]}).drop_duplicates()
+
+    return run
+
+
 def _compare(size: int, threshold: float, tolerance: float):
     """Links within one block or between two: a count per set, and a chain that joins linked sets."""
 
@@ -214,6 +278,7 @@ def classes(
     banded = prints.select("node", F.explode("bands").alias("band")).distinct()
     hubs = banded.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
     maybe = components(banded.join(hubs, "band").select(F.col("node").alias("a"), F.col("hub").alias("b")))
+    maybe = _with_large_split(rows, nodes, banded, maybe, space, size, threshold, tolerance)
     linked = space.write(_links(rows, nodes, maybe, space, size, threshold, tolerance), "links")
 
     roots = components(linked.select(F.col("node").alias("a"), F.col("other").alias("b")))
@@ -231,6 +296,38 @@ def classes(
     )
 
 
+def _with_large_split(rows, nodes, banded, maybe, space, size, threshold, tolerance) -> DataFrame:
+    """``maybe`` with each component of more than :data:`BLOCK` sets split into what sketches still join."""
+    sizes = maybe.groupBy("root").agg(F.count("*").alias("members"))
+    large = sizes.where(F.col("members") > BLOCK).select("root")
+    if large.isEmpty():
+        return maybe
+    wide = space.write(maybe.join(large, "root").join(nodes, "node").select("node", F.col("first.key").alias("key")), "wide")
+    texts = rows.select("key", "text").join(wide, "key").select("node", "text")
+    sketches = space.write(texts.mapInArrow(_short_sketches(size), "node binary, sketch binary").dropDuplicates(["node"]), "sketches")
+
+    members = banded.join(wide.select("node"), "node")
+    buckets = members.groupBy("band").agg(
+        F.count("*").alias("n"), F.min("node").alias("hub"), F.bit_xor(F.xxhash64("node")).alias("all")
+    )
+    # Buckets with the same sets count once.
+    buckets = buckets.where("n > 1").groupBy("n", "hub", "all").agg(F.min("band").alias("band")).select("band", "n")
+    met = space.write(members.join(buckets, "band"), "buckets")
+    shared = F.lit(max(1, met.count() // BUCKET))
+    met = met.withColumn("blocks", F.ceil(F.col("n") / BUCKET).cast("int"))
+    met = met.withColumn("block", F.pmod(F.hash("node"), "blocks"))
+    met = met.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    part = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("band"), shared)).otherwise(F.col("band"))
+    edges = (
+        met.select("node", "band", part.alias("part"), "blocks", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("two"))
+        .join(sketches, "node")
+        .groupBy("part", "blocks", "one", "two")
+        .applyInPandas(_join_buckets(threshold, tolerance), "a binary, b binary")
+    )
+    split = components(edges)
+    return maybe.join(large, "root", "left_anti").select("node", "root").union(split.select("node", "root"))
+
+
 def _links(rows, nodes, maybe, space, size, threshold, tolerance) -> DataFrame:
     """Exact links between the sets of each candidate component.
 

@@ -85,6 +85,41 @@ def test_large_groups_of_similar_texts_are_compared_in_blocks(spark):
     assert got.agg({"n_links": "min"}).first()[0] == got.count() - 1
 
 
+def test_pages_of_one_template_are_told_apart_by_their_sketches(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 16)
+    monkeypatch.setattr(near_duplicates, "BUCKET", 24)
+    compared = []
+    links = near_duplicates._links
+    monkeypatch.setattr(near_duplicates, "_links", lambda rows, nodes, maybe, *rest: compared.append(maybe) or links(rows, nodes, maybe, *rest))
+    template = " ".join(f"menu{k}" for k in range(90))
+    texts = [f"{template} " + " ".join(f"page{k}word{j}" for j in range(50)) for k in range(150)]
+    texts += [f"{x} edited{k} twice" for k, x in enumerate(texts[:40] + texts[:5])]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id int, text string")
+    sets = [shingle_set(x) for x in texts]
+    want = [sum(len(a & b) >= 0.8 * len(a | b) for b in sets) - 1 for a in sets]
+    assert [r.n_links for r in near_duplicates.classes(docs).orderBy("id").collect()] == want
+    assert {want[0], want[10], want[149]} == {2, 1, 0}
+    groups = compared[0].groupBy("root").count().collect()
+    assert max(r["count"] for r in groups) <= 3
+
+
+def test_sketch_tree_joins_what_pairs_join():
+    rnd = np.random.default_rng(4)
+    least = near_duplicates.least_matches(0.8, 1e-6)
+    seeds = rnd.integers(0, 256, (6, near_duplicates.HASHES), dtype=np.uint8)
+    sketches = seeds[rnd.integers(0, 6, 80)]
+    changed = rnd.random(sketches.shape) < 0.25 * rnd.random((80, 1))
+    sketches = np.where(changed, rnd.integers(0, 256, sketches.shape, dtype=np.uint8), sketches)
+    stay = [(a, b) for a, b in itertools.combinations(range(80), 2) if all((sketches[a, :n] == sketches[b, :n]).sum() >= m for n, m in least.items())]
+    label = list(range(80))
+    for a, b in stay * 8:
+        label[a] = label[b] = min(label[a], label[b])
+    source = near_duplicates.sketch_tree(sketches, least)
+    for _ in range(80):
+        source = source[source]
+    assert source.tolist() == label
+
+
 def test_passages_are_found_although_words_differ(spark):
     rnd = random.Random(5)
     items = [sentence(random.Random(100 + k), 40) for k in range(5)]
