@@ -278,7 +278,7 @@ def classes(
     banded = prints.select("node", F.explode("bands").alias("band")).distinct()
     hubs = banded.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
     maybe = components(banded.join(hubs, "band").select(F.col("node").alias("a"), F.col("hub").alias("b")))
-    maybe = _with_large_split(rows, nodes, banded, maybe, space, size, threshold, tolerance)
+    maybe = _with_large_split(rows, prints, nodes, maybe, space, size, threshold, tolerance)
     linked = space.write(_links(rows, nodes, maybe, space, size, threshold, tolerance), "links")
 
     roots = components(linked.select(F.col("node").alias("a"), F.col("other").alias("b")))
@@ -296,7 +296,7 @@ def classes(
     )
 
 
-def _with_large_split(rows, nodes, banded, maybe, space, size, threshold, tolerance) -> DataFrame:
+def _with_large_split(rows, prints, nodes, maybe, space, size, threshold, tolerance) -> DataFrame:
     """``maybe`` with each component of more than :data:`BLOCK` sets split into what sketches still join."""
     sizes = maybe.groupBy("root").agg(F.count("*").alias("members"))
     large = sizes.where(F.col("members") > BLOCK).select("root")
@@ -306,7 +306,7 @@ def _with_large_split(rows, nodes, banded, maybe, space, size, threshold, tolera
     texts = rows.select("key", "text").join(wide, "key").select("node", "text")
     sketches = space.write(texts.mapInArrow(_short_sketches(size), "node binary, sketch binary").dropDuplicates(["node"]), "sketches")
 
-    members = banded.join(wide.select("node"), "node")
+    members = prints.join(wide.select("node"), "node").select("node", F.explode("bands").alias("band")).distinct()
     buckets = members.groupBy("band").agg(
         F.count("*").alias("n"), F.min("node").alias("hub"), F.bit_xor(F.xxhash64("node")).alias("all")
     )
