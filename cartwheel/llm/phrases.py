@@ -5,15 +5,17 @@ follow it, padded where its piece of text ends. A phrase occurs where a window
 begins with it, so a rollup over the window's columns sums the counts of all
 shorter phrases, and texts are never expanded once per phrase length.
 
-Most windows are unique and of no use. Counts of words and of neighbouring words,
-taken first, show where no phrase can begin or continue; windows are padded from
-there on, and few distinct ones are left to shuffle.
+Most windows are unique and of no use. Counts of hashed phrases, taken first,
+show how far each window can go on as a phrase that is frequent enough; windows
+are padded from there on, and few distinct ones are left to shuffle.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,12 @@ UNKNOWN = "und"
 MARKS = b".,;:!?"
 #: Parts in which a language's phrases are ranked before these meet.
 PARTS = 64
-#: Bits of the filter per frequent word or pair, and the most bits it may have (32 MB).
-BITS_PER_PAIR, MOST_BITS = 32, 2**28
+#: Bits of the filter per frequent phrase, and the most bits it may have (32 MB).
+BITS_PER_PHRASE, MOST_BITS = 32, 2**28
+#: Bytes of text that a task works on at once.
+SLICE = 2**21
+#: Hashes are counted by their first 44 bits: 12 tell the group that counts them, 32 are sent.
+GROUP_BITS, KEPT_BITS = 12, 44
 
 _MIX = np.random.default_rng(11).integers(0, 2**63, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -43,8 +49,7 @@ class Pieces:
     """The words of a batch of texts, with the places where a piece of text goes on.
 
     ``joined[k]`` tells whether words k and k + 1 stand in the same piece, and
-    ``pairs[k]`` is a hash of both and of the text's language, ``alone[k]`` one
-    of the first and the language.
+    ``coded[k]`` is a hash of the first and of the text's language.
     """
 
     def __init__(self, batch: pa.RecordBatch):
@@ -54,14 +59,29 @@ class Pieces:
         self.lang = np.repeat(langs.indices.to_numpy(), np.diff(words.ends))
         self.langs = langs.dictionary
         self.hashes = words.hashes.view(np.uint64)
-        marks = np.cumsum(_ends_piece(words.data), dtype=np.int64)
+        marks = np.cumsum(_ends_piece(words.data), dtype=np.int32)
         self.joined = np.zeros(len(self.hashes), bool)
         self.joined[:-1] = marks[words.starts[1:]] == marks[words.stops[:-1] - 1]
         last = words.ends[1:][np.diff(words.ends) > 0] - 1
         self.joined[last] = False
         self.coded = self.hashes * _MIX[0] + (codes[self.lang] if len(codes) else np.uint64(0))
-        self.alone = _mixed(self.coded)
-        self.pairs = _mixed(self.coded + np.append(self.hashes[1:], np.uint64(0))[: len(self.hashes)] * _MIX[1])
+
+    def phrases(self, longest: int, held: Callable[[np.ndarray], np.ndarray] | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length from one word on: where phrases of it begin, and their hashes.
+
+        With ``held``, only phrases whose hashes it accepts, and which go on from accepted ones.
+        """
+        at, sums = np.arange(len(self.hashes)), self.coded
+        for k in range(longest):
+            if k:
+                on = self.joined[at + k - 1]
+                at, sums = at[on], sums[on]
+                sums = sums + self.hashes[at + k] * _MIX[k]
+            keys = _mixed(sums)
+            if held:
+                on = held(keys)
+                at, sums, keys = at[on], sums[on], keys[on]
+            yield at, keys
 
 
 def _hash(text: str) -> int:
@@ -73,15 +93,53 @@ def _mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
-def _short_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, size=2**22):
-        pieces = Pieces(batch)
-        pairs, counts = np.unique(np.concatenate([pieces.alone, pieces.pairs[pieces.joined]]), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(counts)], names=["pair", "n"])
+def _hash_counts(longest: int, enough: int):
+    """Hashes of all phrases of up to ``longest`` words, packed by group, with their counts up to ``enough``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, size=SLICE):
+            keys = np.concatenate([keys for _, keys in Pieces(batch).phrases(longest)]) >> np.uint64(64 - KEPT_BITS)
+            keys.sort()
+            first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+            counts = np.minimum(np.diff(first, append=len(keys)), enough).astype(np.uint32 if enough > 255 else np.uint8)
+            keys = keys[first]
+            groups = keys >> np.uint64(KEPT_BITS - GROUP_BITS)
+            ends = np.searchsorted(groups, np.arange(2**GROUP_BITS + 1, dtype=np.uint64))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(2**GROUP_BITS, dtype=np.int32)), _packed(keys.astype(np.uint32), ends), _packed(counts, ends)],
+                names=["part", "hashes", "counts"],
+            )
+
+    return run
+
+
+def _packed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes of ``values``, cut at ``ends``."""
+    bounds = (ends * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(values)])
+
+
+def _frequent_hashes(enough: int):
+    """From rows sorted by group: hashes counted ``enough`` times or more, the bits that weren't kept being 0."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*[c.to_pylist() for c in batch.columns], strict=True))
+        for part, group in groupby(rows, itemgetter(0)):
+            _, hashes, counts = zip(*group, strict=True)
+            hashes = np.frombuffer(b"".join(hashes), np.uint32)
+            counts = np.frombuffer(b"".join(counts), np.uint32 if enough > 255 else np.uint8)
+            order = np.argsort(hashes)
+            hashes = hashes[order]
+            first = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
+            found = hashes[first[np.add.reduceat(counts[order], first, dtype=np.int64) >= enough]]
+            found = (found.astype(np.uint64) | np.uint64(part << 32)) << np.uint64(64 - KEPT_BITS)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], names=["hash"])
+
+    return run
 
 
 def _windows(size: int, frequent: np.ndarray):
-    """Distinct windows of ``size`` words with their counts, padded from the first word or pair outside the filter."""
+    """Distinct windows of ``size`` words with their counts, padded where no phrase in the filter goes on."""
     shift = np.uint64(64 - (64 * len(frequent)).bit_length() + 1)
 
     def held(hashes: np.ndarray) -> np.ndarray:
@@ -89,19 +147,17 @@ def _windows(size: int, frequent: np.ndarray):
         return (frequent[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)) == 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, size=2**22):
+        for batch in slices(batches, size=SLICE):
             pieces = Pieces(batch)
-            goes_on, inside = pieces.joined & held(pieces.pairs), held(pieces.alone)
-            n = len(goes_on)
-            keys, columns = np.where(inside, pieces.coded, pieces.coded - pieces.hashes * _MIX[0]), [inside]
-            for k in range(1, size):
-                inside = inside & np.append(goes_on[k - 1 :], np.zeros(k - 1, bool))[:n]
-                columns.append(inside)
-                at = np.flatnonzero(inside)
-                keys[at] += pieces.hashes[at + k] * _MIX[k]
-            _, first, counts = np.unique(_mixed(keys), return_index=True, return_counts=True)
+            n = len(pieces.hashes)
+            # A window without any phrase counts as a word of its language alone.
+            keys, lengths = _mixed(pieces.coded - pieces.hashes * _MIX[0]), np.zeros(n, np.int8)
+            for at, hashes in pieces.phrases(size, held):
+                keys[at] = hashes
+                lengths[at] += 1
+            _, first, counts = np.unique(keys, return_index=True, return_counts=True)
             words = _strings(pieces.words)
-            lead = [words.take(pa.array(np.where(c[first], first + k, n))) for k, c in enumerate(columns)]
+            lead = [words.take(pa.array(np.where(lengths[first] > k, first + k, n))) for k in range(size)]
             lang = pieces.langs.take(pa.array(pieces.lang[first]))
             yield pa.RecordBatch.from_arrays(
                 [lang, *lead, pa.array(counts)], names=["lang", *[f"w{k}" for k in range(size)], "n"]
@@ -120,16 +176,19 @@ def _strings(words: Words) -> pa.Array:
     return both.take(pa.array(np.arange(0, 2 * count + 1, 2))).cast(pa.binary()).cast(pa.string())
 
 
-def _frequent(pairs: DataFrame, min_count: int) -> np.ndarray:
-    """A bit for each hash of a frequent word or pair, as 64-bit integers.
+def _frequent(texts: DataFrame, longest: int, min_count: int) -> np.ndarray:
+    """A bit for each hash of a frequent phrase, as 64-bit integers.
 
     Its size follows the number of such hashes up to :data:`MOST_BITS`. Past
     that it lets more rare ones through, which costs time but changes no count.
     """
-    frequent = pairs.groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("pair")
-    frequent = Workspace(pairs.sparkSession, "phrase-pairs").write(frequent, "frequent")
-    bits = min(MOST_BITS, 1 << max(16, (BITS_PER_PAIR * frequent.count()).bit_length()))
-    slot = F.shiftrightunsigned("pair", 64 - bits.bit_length() + 1)
+    enough = max(1, min(int(min_count), 2**31))
+    counted = texts.mapInArrow(_hash_counts(longest, enough), "part int, hashes binary, counts binary")
+    counted = counted.where("length(hashes) > 0").repartition("part").sortWithinPartitions("part")
+    frequent = counted.mapInArrow(_frequent_hashes(enough), "hash bigint")
+    frequent = Workspace(texts.sparkSession, "phrase-hashes").write(frequent, "frequent")
+    bits = min(MOST_BITS, 1 << max(16, (BITS_PER_PHRASE * frequent.count()).bit_length()))
+    slot = F.shiftrightunsigned("hash", 64 - bits.bit_length() + 1)
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (slot % 64).cast("int"))
     rows = frequent.groupBy(F.shiftright(slot, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
     out = np.zeros(bits // 64, np.int64)
@@ -146,10 +205,11 @@ def phrase_counts(docs: DataFrame, lang_col: str, text_col: str, longest: int, m
         F.coalesce(docs[f"`{lang_col}`"].cast("string"), F.lit(UNKNOWN)).alias("lang"),
         docs[f"`{text_col}`"].cast("string").alias("text"),
     )
-    frequent = _frequent(texts.mapInArrow(_short_counts, "pair bigint, n bigint"), min_count)
+    frequent = _frequent(texts, longest, min_count)
     columns = [f"w{k}" for k in range(longest)]
     schema = f"lang string, {', '.join(f'{c} string' for c in columns)}, n bigint"
     windows = texts.mapInArrow(_windows(longest, frequent), schema)
+    windows = windows.groupBy("lang", *columns).agg(F.sum("n").alias("n"))
     summed = windows.rollup("lang", *columns).agg(F.sum("n").alias("f"), F.grouping_id().alias("rolled"))
     # A prefix of k words has the last (longest - k) columns rolled up, each a bit of grouping_id.
     length = F.lit(longest) - F.bit_count("rolled")

@@ -60,5 +60,14 @@ def test_a_full_pair_filter_changes_no_count(spark, monkeypatch):
     assert sorted(map(tuple, phrases.collocations(docs, min_count=5).collect())) == plain(rows, 5, 2000)
 
 
+def test_only_frequent_phrases_are_shuffled(spark):
+    rnd = random.Random(3)
+    # Any two of the ten words follow each other often, any three rarely.
+    docs = spark.createDataFrame([("en", " ".join(rnd.choices("abcdefghij", k=6000)))], "lang string, text string")
+    frequent = phrases._frequent(docs, 4, 30)
+    windows = docs.mapInArrow(phrases._windows(4, frequent), "lang string, w0 string, w1 string, w2 string, w3 string, n bigint")
+    assert windows.count() <= 100 + 10 + 1
+
+
 def test_an_empty_table_has_no_phrases(spark):
     assert phrases.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
