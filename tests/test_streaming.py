@@ -149,3 +149,25 @@ def test_default_settings_take_many_files_at_once(spark):
         assert rows(streaming.stream_cancellation_rate(spark, root)) == rows(operations.cancellation_rate_daily(spark, root))
     finally:
         spark.conf.set("spark.cartwheel.stream.batch.bytes", small)
+
+
+def test_first_dates_are_kept_for_many_users_at_a_time():
+    import numpy as np
+    import pandas as pd
+
+    from cartwheel.streaming.first_seen import _moves
+
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    def moves(users, days):
+        frames = [pd.DataFrame({"user_id": np.array(users), "day": np.array(days)})]
+        return sorted(x for f in _moves((0,), iter(frames), state) for x in f.itertuples(index=False, name=None) if x[1])
+
+    state = State()
+    assert moves([7, 8, 7, 9], [5, 5, 4, 6]) == [(4, 1), (5, 1), (6, 1)]
+    assert moves([7, 8, 10], [9, 3, 9]) == [(3, 1), (5, -1), (9, 1)]
+    assert moves([8, 9], [3, 8]) == []
