@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +23,11 @@ from cartwheel.llm.splitting import Splitter
 #: Splits a text into pieces that are encoded separately.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Pieces whose ids a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 #: Pieces of texts held before the new ones among them are encoded.
 PIECES_AT_ONCE = 200_000
+#: Texts that are turned into Python objects at a time.
+ROWS_AT_ONCE = 500
 #: Bytes of the longest piece that is worked on together with others.
 LONGEST_TOGETHER = 64
 
@@ -303,6 +305,34 @@ def _loaded(content: bytes, pattern: str) -> Vocabulary:
     return Vocabulary(content, pattern)
 
 
+def _column_function(spark: SparkSession, path: str, pattern: str, returns: str, apply: Callable[[Vocabulary, list], pa.Array]):
+    """``apply`` as a function of columns, for a few rows at a time so that a worker stays small."""
+    with open(path, "rb") as f:
+        content = spark.sparkContext.broadcast(f.read())
+
+    @F.arrow_udf(returns)
+    def applied(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        vocabulary = _loaded(content.value, pattern)
+        for batch in batches:
+            for at in range(0, max(len(batch), 1), ROWS_AT_ONCE):
+                yield apply(vocabulary, batch.slice(at, ROWS_AT_ONCE).to_pylist())
+
+    return applied
+
+
+def _encoded(vocabulary: Vocabulary, texts: list[str | None]) -> pa.Array:
+    return pa.array(vocabulary.encode_all([text or "" for text in texts]), pa.binary())
+
+
+def _decoded(vocabulary: Vocabulary, ids: list[bytes]) -> pa.Array:
+    return pa.array(map(vocabulary.decode, ids), pa.binary())
+
+
+def _both(vocabulary: Vocabulary, texts: list[str | None]) -> pa.Array:
+    ids = _encoded(vocabulary, texts)
+    return pa.StructArray.from_arrays([ids, _decoded(vocabulary, ids.to_pylist())], ["ids", "decoded"])
+
+
 def codec(spark: SparkSession, path: str, pattern: str = PATTERN) -> tuple[Callable[[Column], Column], Callable[[Column], Column]]:
     """Column functions ``encode`` (text to ids) and ``decode`` (ids to bytes).
 
@@ -310,20 +340,16 @@ def codec(spark: SparkSession, path: str, pattern: str = PATTERN) -> tuple[Calla
     null text is encoded like an empty one. ``path`` names the file of ranks
     where this is called; executors get its content.
     """
-    with open(path, "rb") as f:
-        content = spark.sparkContext.broadcast(f.read())
+    encode = _column_function(spark, path, pattern, "binary", _encoded)
+    # Declared non-deterministic so that Spark runs it once although several columns use its result.
+    return encode.asNondeterministic(), _column_function(spark, path, pattern, "binary", _decoded)
 
-    @F.pandas_udf("binary")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        vocabulary = _loaded(content.value, pattern)
-        for batch in texts:
-            yield pd.Series(vocabulary.encode_all(batch.fillna("").tolist()), dtype=object)
 
-    @F.pandas_udf("binary")
-    def decode(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        vocabulary = _loaded(content.value, pattern)
-        for batch in ids:
-            yield batch.map(vocabulary.decode)
+def round_trip(spark: SparkSession, path: str, pattern: str = PATTERN) -> Callable[[Column], Column]:
+    """A column function from a text to its ``ids`` and the bytes ``decoded`` from these.
 
-    # Declared non-deterministic so that Spark runs it once although several columns use its result.
-    return encode.asNondeterministic(), decode
+    The same as both functions of :func:`codec` in turn. Spark would run those
+    in two Python workers per task, each with a vocabulary; here it is one.
+    """
+    both = _column_function(spark, path, pattern, "ids binary, decoded binary", _both)
+    return both.asNondeterministic()

@@ -83,13 +83,13 @@ def benchmark_overlaps(spark: SparkSession, root: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its number of tokens and digests of the token ids and of the text decoded from them."""
-    encode, decode = byte_bpe.codec(spark, _tokenizer("byte_bpe_multi_50k.tiktoken"))
-    encoded = _table(spark, root, "documents").select("doc_id", encode("text").alias("ids"))
+    round_trip = byte_bpe.round_trip(spark, _tokenizer("byte_bpe_multi_50k.tiktoken"))
+    encoded = _table(spark, root, "documents").select("doc_id", round_trip("text").alias("text"))
     return encoded.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode("ids"), 256).alias("decoded_sha256"),
+        (F.octet_length("text.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("text.ids", 256).alias("ids_sha256"),
+        F.sha2("text.decoded", 256).alias("decoded_sha256"),
     )
 
 

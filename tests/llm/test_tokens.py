@@ -8,7 +8,8 @@ import pytest
 import tiktoken
 import tokenizers
 
-from cartwheel.llm import byte_bpe, token_counts
+from cartwheel.llm import byte_bpe, queries, token_counts
+from tests.conftest import sf_dir
 from tests.llm.rows import documents, texts
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -68,3 +69,17 @@ def test_column_functions_take_nulls(spark):
     rows = documents(spark).select("text", encode("text").alias("ids"), count("text").alias("n"))
     for text, n, decoded in rows.select("text", "n", decode("ids")).collect():
         assert bytes(decoded) == (text or "").encode() and (n > 0) == bool((text or "").strip())
+
+
+def test_a_round_trip_equals_encoding_and_decoding(spark):
+    encode, decode = byte_bpe.codec(spark, f"{FOLDER}/byte_bpe_multi_50k.tiktoken")
+    both = byte_bpe.round_trip(spark, f"{FOLDER}/byte_bpe_multi_50k.tiktoken")
+    made = [(t,) for t in [None, *odd_texts()]]
+    rows = spark.createDataFrame(made, "text string").select("text", encode("text").alias("ids"), both("text").alias("both"))
+    for text, ids, decoded, (ids_too, decoded_too) in rows.select("text", "ids", decode("ids"), "both").collect():
+        assert ids == ids_too and decoded == decoded_too == (text or "").encode()
+
+
+def test_one_worker_per_task_encodes_and_decodes(spark):
+    plan = queries.encoded_documents(spark, sf_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
