@@ -43,15 +43,15 @@ def tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     ``ids`` holds little-endian unsigned 32-bit integers. The vocabulary is
     taken from the folder that the environment variable TOKENIZER_DIR names.
     """
-    encode, decode = byte_bpe.codec(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    encoded = docs.select("doc_id", "lang", "source", "text", encode("text").alias("ids"))
+    round_trip = byte_bpe.round_trip(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    encoded = docs.select("doc_id", "lang", "source", "text", round_trip("text").alias("coded"))
     return encoded.select(
         "doc_id",
         "lang",
         "source",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        "ids",
-        (decode("ids") == F.coalesce("text", F.lit("")).cast("binary")).alias("round_trip"),
+        (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"),
+        "coded.ids",
+        (F.col("coded.decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("round_trip"),
     )
 
 
