@@ -18,6 +18,7 @@ from cartwheel.functions.tariffs import (
     bonus_threshold,
     tariff_value,
 )
+from cartwheel.operators.joins import repartition_by_rows
 from cartwheel.operators.sales import cancelled_order_ids
 from cartwheel.operators.series import running_totals
 from cartwheel.sources.schemas import DELIVER_ORDER
@@ -26,12 +27,13 @@ from cartwheel.sources.schemas import DELIVER_ORDER
 def courier_daily_deliveries(courier_actions: DataFrame, user_actions: DataFrame) -> DataFrame:
     """Distinct valid orders each courier delivered per date: courier_id, date, deliveries.
 
-    Only the ``cancel_order`` rows of ``user_actions`` are used.
+    Only the ``cancel_order`` rows of ``user_actions`` are used. Deliveries are dealt
+    by order_id into parts of a bounded size, in which the join and the distinct count run.
     """
     deliveries = courier_actions.where(F.col("action") == DELIVER_ORDER).select(
         "courier_id", "order_id", F.col("time").cast("date").alias("date")
     )
-    valid = deliveries.join(cancelled_order_ids(user_actions), "order_id", "left_anti")
+    valid = repartition_by_rows(deliveries, "order_id").distinct().join(cancelled_order_ids(user_actions), "order_id", "left_anti")
     return valid.groupBy("courier_id", "date").agg(
         F.count_distinct("order_id").alias("deliveries")
     )

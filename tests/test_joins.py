@@ -1,6 +1,6 @@
 """Shuffles whose parts don't grow with the table."""
 
-from cartwheel.operators import sales
+from cartwheel.operators import finance, sales
 from cartwheel.operators.joins import ROWS_PER_TASK, repartition_by_rows
 
 
@@ -15,3 +15,12 @@ def test_large_order_tables_are_dealt_by_rows(spark):
     parts = spark.sparkContext.defaultParallelism + 1
     orders = spark.range(parts * ROWS_PER_TASK).selectExpr("id as order_id", "timestamp_ntz'2022-08-01' as creation_time", "array(1L) as product_ids")
     assert sales.distinct_orders(orders).rdd.getNumPartitions() == parts
+
+
+def test_large_delivery_logs_are_dealt_by_rows(spark):
+    rows = (spark.sparkContext.defaultParallelism + 1) * ROWS_PER_TASK
+    log = spark.range(rows).selectExpr("id % 9 as courier_id", "id as order_id", "'deliver_order' as action", "timestamp_ntz'2022-08-01' as time")
+    cancelled = spark.range(9).selectExpr("id as order_id", "'cancel_order' as action")
+    days = finance.courier_daily_deliveries(log, cancelled)
+    assert "REPARTITION_BY_NUM" in days._jdf.queryExecution().executedPlan().toString()
+    assert sum(d.deliveries for d in days.collect()) == rows - 9
