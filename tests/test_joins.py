@@ -17,6 +17,11 @@ def test_large_order_tables_are_dealt_by_rows(spark):
     assert sales.distinct_orders(orders).rdd.getNumPartitions() == parts
 
 
+def test_another_table_can_be_counted_instead(spark):
+    parts = repartition_by_rows(spark.range(1000), "id", rows=10, counted=spark.range(500))
+    assert parts.rdd.getNumPartitions() == 50
+
+
 def test_large_delivery_logs_are_dealt_by_rows(spark):
     rows = (spark.sparkContext.defaultParallelism + 1) * ROWS_PER_TASK
     log = spark.range(rows).selectExpr("id % 9 as courier_id", "id as order_id", "'deliver_order' as action", "timestamp_ntz'2022-08-01' as time")
