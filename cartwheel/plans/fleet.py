@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.operators import spans
+from cartwheel.operators.joins import repartition_by_rows
 from cartwheel.sources.schemas import ACCEPT_ORDER, DELIVER_ORDER
 from cartwheel.sources.tables import TableSet
 
@@ -18,12 +19,16 @@ KINDS = ("orders", "shifts")
 
 
 def courier_spans(courier_actions: DataFrame, courier_shifts: DataFrame) -> DataFrame:
-    """Orders in hand and shifts: courier_id, kind, start, end."""
+    """Orders in hand and shifts: courier_id, kind, start, end.
+
+    The log is dealt into parts of a bounded size, in which each order's times are found.
+    """
 
     def when(action: str) -> Column:
         return F.min(F.when(F.col("action") == action, spans.micros("time")))
 
-    orders = courier_actions.groupBy("courier_id", "order_id").agg(
+    log = repartition_by_rows(courier_actions, "courier_id", "order_id")
+    orders = log.groupBy("courier_id", "order_id").agg(
         when(ACCEPT_ORDER).alias("start"), when(DELIVER_ORDER).alias("end")
     )
     shifts = courier_shifts.distinct().select(
@@ -37,9 +42,17 @@ def _time(while_: Column) -> Column:
     return F.sum(F.when(while_, F.col("lasting")).otherwise(0))
 
 
-def _spans(spark: SparkSession, root: str) -> DataFrame:
+def _levels(spark: SparkSession, root: str, every: int, slot: str) -> DataFrame:
+    """Orders in hand and shifts running from one instant to the next, per courier and slot of time.
+
+    Shifts are counted by the slots they touch: a long one has a part in each.
+    """
     t = TableSet(spark, root)
-    return courier_spans(t.courier_actions, t.table("courier_shifts"))
+    log, shifts = t.courier_actions, t.table("courier_shifts")
+    parts = spans.cut(courier_spans(log, shifts), every, slot)
+    touched = spans.cut(shifts.select(spans.micros("shift_start").alias("start"), spans.micros("shift_end").alias("end")), every, slot)
+    counted = log.select("courier_id").unionByName(touched.select(F.col(slot).alias("courier_id")))
+    return spans.running(repartition_by_rows(parts, slot, "courier_id", counted=counted), [slot, "courier_id"], KINDS)
 
 
 def courier_utilisation_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -48,9 +61,8 @@ def courier_utilisation_daily(spark: SparkSession, root: str) -> DataFrame:
     Spans that cross midnight are split. ``order_minutes`` counts orders carried
     together each; ``utilisation`` is the share of the shift with an order in hand.
     """
-    days = spans.cut(_spans(spark, root), spans.DAY, "day")
     busy, on_shift = F.col("orders") > 0, F.col("shifts") > 0
-    sums = spans.running(days, ["courier_id", "day"], KINDS).groupBy("courier_id", "day").agg(
+    sums = _levels(spark, root, spans.DAY, "day").groupBy("courier_id", "day").agg(
         _time(on_shift).alias("shift"),
         _time(busy).alias("busy"),
         F.sum(F.col("lasting") * F.col("orders")).alias("carried"),
@@ -72,8 +84,7 @@ def courier_demand_hourly(spark: SparkSession, root: str) -> DataFrame:
     Minutes are summed over couriers. The peaks are the most busy couriers and the
     most orders at one instant of the hour, also of spans begun earlier.
     """
-    hours = spans.cut(_spans(spark, root), spans.HOUR, "hour")
-    levels = spans.running(hours, ["hour", "courier_id"], KINDS)
+    levels = _levels(spark, root, spans.HOUR, "hour")
     busy, on_shift = F.col("orders") > 0, F.col("shifts") > 0
     per_courier = levels.groupBy("hour", "courier_id").agg(_time(on_shift).alias("shift"), _time(busy).alias("busy"))
     minutes = per_courier.groupBy("hour").agg(

@@ -2,6 +2,7 @@
 
 from cartwheel.operators import finance, sales
 from cartwheel.operators.joins import ROWS_PER_TASK, repartition_by_rows
+from cartwheel.plans import fleet
 
 
 def test_more_rows_make_more_parts(spark):
@@ -29,3 +30,17 @@ def test_large_delivery_logs_are_dealt_by_rows(spark):
     days = finance.courier_daily_deliveries(log, cancelled)
     assert "REPARTITION_BY_NUM" in days._jdf.queryExecution().executedPlan().toString()
     assert sum(d.deliveries for d in days.collect()) == rows - 9
+
+
+def test_spans_of_large_courier_logs_are_found_in_parts_of_bounded_size(spark):
+    rows = (spark.sparkContext.defaultParallelism + 1) * ROWS_PER_TASK
+    log = spark.range(rows).selectExpr(
+        "id % 9 as courier_id",
+        "id div 18 * 9 + id % 9 as order_id",
+        "if(id % 18 < 9, 'accept_order', 'deliver_order') as action",
+        "timestamp_ntz'2022-08-01' + make_dt_interval(0, 0, int(id % 18)) as time",
+    )
+    shifts = spark.createDataFrame([], "courier_id long, shift_start timestamp_ntz, shift_end timestamp_ntz")
+    found = fleet.courier_spans(log, shifts)
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == rows // 18 * 9 + max(0, rows % 18 - 9)
