@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators.audience import valid_creations
-from cartwheel.operators.joins import broadcast_if_small
+from cartwheel.operators.joins import broadcast_if_small, repartition_by_rows
 from cartwheel.operators.materialize import cut_lineage
 from cartwheel.plans.datasets import Datasets
 from cartwheel.sources.tables import TableSet
@@ -108,13 +108,18 @@ def purchase_sequences(spark: SparkSession, root: str, min_support: float = 0.05
     count as one basket. Mined with Spark's parallel PrefixSpan.
     """
     d = Datasets(TableSet(spark, root))
-    created = valid_creations(d.tables.user_actions).select("user_id", "order_id", "time").distinct()
-    bought = d.items.select("order_id", "name").distinct().join(created, "order_id").select("user_id", "time", "name").distinct()
-    bought = cut_lineage(bought)
+    t = d.tables
+    created = valid_creations(t.user_actions).select("user_id", "order_id", "time")
+    created = repartition_by_rows(created, "order_id", counted=t.user_actions).distinct()
+    bought = d.items.select("order_id", "name").distinct().join(created, "order_id").select("user_id", "time", "name")
+    bought = cut_lineage(repartition_by_rows(bought, "user_id", "time", counted=t.shop_orders).distinct())
     n = bought.select("user_id").distinct().count()
     least = max(1, math.ceil(Decimal(str(min_support)) * n))
     popular = bought.groupBy("name").agg(F.count_distinct("user_id").alias("buyers")).where(F.col("buyers") >= least)
-    steps = bought.join(broadcast_if_small(popular.select("name")), "name").groupBy("user_id", "time").agg(F.collect_list("name").alias("names"))
+    popular = cut_lineage(popular.select("name"))
+    # A user's steps are put in order where all their purchases are.
+    steps = repartition_by_rows(bought.join(broadcast_if_small(popular), "name"), "user_id", counted=bought)
+    steps = steps.groupBy("user_id", "time").agg(F.collect_list("name").alias("names"))
     orders = steps.groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("time", "names"))).alias("steps"))
     orders = cut_lineage(orders.select(F.col("steps.names").alias("sequence")))
     users = orders.count()

@@ -11,6 +11,7 @@ from math import comb
 import pytest
 from pyspark.sql import functions as F
 
+from cartwheel.operators.joins import repartition_by_rows
 from cartwheel.plans import baskets, cancellations, models, recommendations, uncertainty
 from cartwheel.plans.datasets import Datasets
 from cartwheel.sources.schemas import SCHEMAS
@@ -110,6 +111,23 @@ def test_sequences_equal_a_search_through_all(spark):
         assert r.confidence == (None if r.length == 1 else pytest.approx(r.buyers / want[tuple(r.names[:-1])]))
 
 
+def test_sequences_are_found_in_parts_of_few_rows(spark, monkeypatch):
+    """Purchases are dealt by rows at every step, however few rows a part may hold."""
+    dealt = []
+
+    def few(df, *keys, counted):
+        dealt.append(keys)
+        return repartition_by_rows(df, *keys, rows=2, counted=counted)
+
+    monkeypatch.setattr(baskets, "repartition_by_rows", few)
+    products = [(1, "tea", Decimal("1.00")), (2, "milk", Decimal("2.00"))]
+    orders = [(k, START + dt.timedelta(days=k % 2), [1 + k % 2]) for k in range(40)]
+    actions = [(k // 2, k, "create_order", when) for k, when, _ in orders]
+    got = baskets.purchase_sequences(spark, write(spark, products=products, shop_orders=orders, user_actions=actions)).collect()
+    assert {tuple(r.names): r.buyers for r in got} == {("tea",): 20, ("milk",): 20, ("tea", "milk"): 20}
+    assert dealt == [("order_id",), ("user_id", "time"), ("user_id",)]
+
+
 def test_intervals_hold_the_true_mean_as_often_as_they_say(spark):
     """Groups drawn from one known distribution: about 95 of 100 intervals hold its mean."""
     rnd = random.Random(8)
