@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.numeric import money
 from cartwheel.operators import audience, finance, lifecycle, sales
+from cartwheel.operators.joins import keep_matching
 from cartwheel.plans.datasets import Datasets
 from cartwheel.plans.operations import cancellation_rate
 from cartwheel.sources.schemas import CANCEL_ORDER, DELIVER_ORDER
@@ -119,7 +120,7 @@ def _courier_days_hit(b: Batch) -> DataFrame:
 
 def _earning_rows(b: Batch, keys: DataFrame) -> DataFrame:
     rows = b.after.on_dates("courier_actions", keys).withColumn("date", F.col("time").cast("date"))
-    scoped = rows.join(keys, ["courier_id", "date"], "left_semi").drop("date")
+    scoped = keep_matching(rows, keys, "courier_id", "date").drop("date")
     return finance.courier_daily_earnings(
         finance.courier_daily_deliveries(scoped, b.after.cancellations_of(scoped))
     )
